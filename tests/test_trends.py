@@ -1,0 +1,21 @@
+import pytest
+
+from agora.plans import trends
+from tests.oracle import assert_matches_sql
+
+CASES = [
+    (trends.monthly_revenue, trends.MONTHLY_REVENUE_SQL),
+    (trends.monthly_revenue_growth, trends.MONTHLY_REVENUE_GROWTH_SQL),
+    (trends.yearly_revenue_growth, trends.YEARLY_REVENUE_GROWTH_SQL),
+    (trends.yearly_revenue_growth_percent, trends.YEARLY_REVENUE_GROWTH_PERCENT_SQL),
+    (trends.state_monthly_growth, trends.STATE_MONTHLY_GROWTH_SQL),
+    (trends.cumulative_monthly_revenue, trends.CUMULATIVE_MONTHLY_REVENUE_SQL),
+    (trends.monthly_revenue_growth_filled, trends.MONTHLY_REVENUE_GROWTH_FILLED_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, fn, sql, where):
+    location = request.getfixturevalue(where)
+    assert_matches_sql(fn(spark, location), location, sql)
