@@ -166,12 +166,14 @@ def ordered_positions(
 
     within = Window.partitionBy(*parts, _P, _Q).orderBy(ahead, F.col(key).asc_nulls_last())
     running_within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rank looks at the value only.  Stacked on the first window, it reuses
+    # that window's sort (bucket, value, key), so no second sort is needed.
+    by_value = Window.partitionBy(*parts, _P, _Q).orderBy(ahead)
     local = marked.select(
         "*",
         F.row_number().over(within).alias("_rn"),
-        F.rank().over(within).alias("_rk"),
         F.sum(value).over(running_within).alias("_run"),
-    )
+    ).select("*", F.rank().over(by_value).alias("_rk"))
     joined = local.join(offsets, [*parts, _P, _Q])
     running = F.when(
         F.col("_sum_offset").isNull() & F.col("_run").isNull(), F.lit(None)
