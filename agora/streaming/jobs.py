@@ -141,3 +141,26 @@ def payment_type_totals(payments: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         money(F.sum("payment_value")).alias("total_value"),
     )
+
+
+STREAMING_SELLER_ITEMS_SOLD_SQL = """
+SELECT seller_id, COUNT(*) AS items_sold, CAST(SUM(price) AS DECIMAL(18,2)) AS revenue
+FROM order_items GROUP BY 1
+"""
+
+STREAMING_DAILY_REVIEW_SCORES_SQL = """
+SELECT CAST(review_creation_date AS DATE) AS review_day, COUNT(*) AS reviews,
+       COUNT(review_score) AS scored_reviews,
+       CASE WHEN COUNT(review_score) > 0 THEN CAST(CAST(
+         (2 * 100 * SUM(review_score) + COUNT(review_score)) // (2 * COUNT(review_score))
+         AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) END AS avg_score
+FROM order_reviews GROUP BY 1
+"""
+
+STREAMING_REVIEW_INGEST_SQL = "SELECT DISTINCT * FROM order_reviews"
+
+STREAMING_PAYMENT_TYPE_TOTALS_SQL = """
+SELECT payment_type, COUNT(*) AS payments, COUNT(DISTINCT order_id) AS orders,
+       CAST(SUM(payment_value) AS DECIMAL(18,2)) AS total_value
+FROM (SELECT DISTINCT * FROM order_payments) p GROUP BY 1
+"""
