@@ -30,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.sources.storage import shared_root
+
 _P = "_bucket"
 _Q = "_sub_bucket"
 
@@ -100,24 +102,26 @@ def ordered_positions(
     total.  ``key`` must be numeric and should be unique within a group.
     """
     parts = list(partition_by)
-    base = df.select(*parts, key, value)
+    # The population is read three times (size, cut points, final pass), so
+    # it is computed once and kept in the shared checkpoint folder; that
+    # also cuts its lineage, so a lost executor does not recompute the joins
+    # that produced it.
+    shared_root(df.sparkSession)
+    base = df.select(*parts, key, value).checkpoint(eager=True)
     ahead = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
     # Sort value on an ascending double axis used only to choose buckets.
     axis = (-F.col(value) if descending else F.col(value)).cast("double")
 
-    # One pass for the population size and fine-grained cut points; the
-    # bucket count then follows from the size.
-    fractions = [i / max_buckets for i in range(1, max_buckets)]
-    stats = base.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(value).alias("nn"),
-        F.percentile_approx(axis, fractions, 20 * max_buckets).alias("cuts"),
-    ).first()
+    stats = base.agg(F.count(F.lit(1)).alias("n"), F.count(value).alias("nn")).first()
     n, non_null = int(stats["n"]), int(stats["nn"])
     buckets = max(1, min(max_buckets, math.ceil(non_null / rows_per_bucket)))
-    fine = [float(c) for c in (stats["cuts"] or [])]
-    stride = max_buckets / buckets
-    cuts = [fine[round(i * stride) - 1] for i in range(1, buckets)] if fine else []
+    cuts: list[float] = []
+    if buckets > 1:
+        fractions = [i / buckets for i in range(1, buckets)]
+        row = base.where(F.col(value).isNotNull()).agg(
+            F.percentile_approx(axis, fractions, max(10_000, 20 * buckets)).alias("cuts")
+        ).first()
+        cuts = [float(c) for c in (row["cuts"] or [])]
     splits, singletons = _splits_from_cuts(cuts)
     null_bucket = -1 if descending else len(splits) - 1
 

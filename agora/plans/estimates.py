@@ -1,9 +1,9 @@
 """Estimates for very large inputs: distinct persons and heavy sellers.
 
-Distinct counts use :func:`agora.operators.sketches.approx_distinct`: a
-HyperLogLog++ sketch per group with a relative standard deviation of 0.5%
-(2**16 registers, about 50 KB per group, merged across tasks before the
-shuffle), and an exact recount only for groups the sketch finds small.
+Distinct counts use :func:`agora.operators.sketches.approx_distinct`: one
+fixed-size HyperLogLog sketch per group (relative standard error about
+0.4%), merged inside each task before the shuffle, so a state holding a
+third of all accounts never has its ids gathered in one place.
 """
 
 from __future__ import annotations
@@ -15,19 +15,19 @@ from agora.functions.measures import is_delivered, month_start
 from agora.operators.sketches import approx_distinct
 from agora.sources.tables import Marketplace, analysis
 
-# Relative standard deviation of the distinct-count sketches.
-SKETCH_RSD = 0.005
+# Sketch size: 2**16 buckets per group.
+SKETCH_LG_K = 16
 
 
 @analysis
-def approx_customers_by_state(m: Marketplace, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_customers_by_state(m: Marketplace, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct persons per customer state (every state present,
     exactly); each estimate within about 2% of :func:`customers_by_state`."""
-    return approx_distinct(m.customers, ["customer_state"], "customer_unique_id", "total_customers", rsd)
+    return approx_distinct(m.customers, ["customer_state"], "customer_unique_id", "total_customers", lg_config_k)
 
 
 @analysis
-def approx_monthly_unique_customers(m: Marketplace, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_monthly_unique_customers(m: Marketplace, lg_config_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct persons buying each purchase month, over delivered
     orders with at least one item (NULL purchase times form a NULL month)."""
     with_items = m.items.select("order_id").distinct()
@@ -37,7 +37,7 @@ def approx_monthly_unique_customers(m: Marketplace, rsd: float = SKETCH_RSD) ->
         .join(with_items, "order_id", "left_semi")
         .join(m.customers.select("customer_id", "customer_unique_id"), "customer_id")
     )
-    return approx_distinct(orders, ["month"], "customer_unique_id", "unique_customers", rsd)
+    return approx_distinct(orders, ["month"], "customer_unique_id", "unique_customers", lg_config_k)
 
 
 @analysis
