@@ -49,13 +49,8 @@ def approx_top_sellers_by_items(m: Marketplace, share: float = 0.01) -> DataFram
     runs inside each scan task (a task emits one row per seller it saw), so
     the pass never shuffles item rows and a seller holding a tenth of them
     costs nothing extra; the counts are exact, well within any error bound.
-    The grand total is the sum of those per-seller rows."""
+    The grand total is the sum of those per-seller rows, used as a scalar
+    subquery."""
     counts = m.items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("items_sold"))
-    total = counts.agg(F.sum("items_sold").alias("n"))
-    # A one-row table: joining on a constant key broadcasts exactly that row.
-    return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
-        .where(F.col("items_sold") >= F.col("n") * F.lit(share))
-        .select("seller_id", "items_sold")
-    )
+    total = counts.select(F.sum("items_sold")).scalar()
+    return counts.where(F.col("items_sold") >= total * F.lit(share)).select("seller_id", "items_sold")

@@ -25,10 +25,15 @@ def _frame(spark):
 
 @pytest.mark.parametrize("descending", [True, False])
 @pytest.mark.parametrize("grouped", [False, True])
-def test_equals_plain_window(spark, descending, grouped):
+@pytest.mark.parametrize("rows_per_bucket,with_nulls", [(40, True), (40, False), (10_000, True), (10_000, False)])
+def test_equals_plain_window(spark, descending, grouped, rows_per_bucket, with_nulls):
     df = _frame(spark)
+    if not with_nulls:
+        df = df.where(F.col("v").isNotNull())
     parts = ["g"] if grouped else []
-    got = ordered_positions(df, "v", "k", descending=descending, partition_by=parts, rows_per_bucket=40, max_buckets=64)
+    got = ordered_positions(
+        df, "v", "k", descending=descending, partition_by=parts, rows_per_bucket=rows_per_bucket, max_buckets=64
+    )
     order = F.col("v").desc_nulls_first() if descending else F.col("v").asc_nulls_last()
     w = Window.partitionBy(*parts).orderBy(order, F.col("k"))
     wr = Window.partitionBy(*parts).orderBy(order)
