@@ -9,10 +9,10 @@ to the dimension tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.functions.measures import MONEY, gross, is_delivered, money, rounded_mean
+from agora.functions.measures import MONEY, is_delivered, money, rounded_mean
 from agora.functions.sql_text import exact_ratio_sql
 from agora.operators.ranking import top_n, top_n_per_group
 from agora.plans.common import order_item_totals
@@ -242,8 +242,7 @@ def seller_rank_by_items(m: Marketplace, n: int = 10) -> DataFrame:
     """The ``n`` sellers with the most item rows, numbered 1..n with their
     city.  The numbering runs over at most ``n`` rows."""
     ranked = top_n(_items_per_seller(m), n, F.col("items_sold").desc(), F.col("seller_id").asc())
-    from pyspark.sql import Window
-
+    # At most n rows are numbered here.
     w = Window.orderBy(F.col("items_sold").desc(), F.col("seller_id").asc())
     return ranked.select(
         "seller_id", "seller_city", "items_sold", F.row_number().over(w).cast("long").alias("rank")

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.functions.measures import MONEY, is_delivered, money, month_start, percent, rounded_ratio, year_start
+from agora.functions.measures import MONEY, is_delivered, money, month_start, rounded_ratio, year_start
 from agora.functions.sql_text import exact_ratio_sql
 from agora.plans.common import order_item_totals
 from agora.sources.tables import Marketplace, analysis

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,7 +55,8 @@ def load_marketplace_tables(spark: SparkSession, source: str, target: str | None
     target = (target or job_dir(spark, "typed_tables", source)).rstrip("/")
     summaries = []
     for name in TABLE_NAMES:
-        checked = validate(_raw(spark, source, name), name)
+        # Both outputs come from one read of the raw table.
+        checked = validate(_raw(spark, source, name), name).persist(StorageLevel.MEMORY_AND_DISK)
         columns = [f.name for f in StructType.fromDDL(TABLE_SCHEMAS[name]).fields]
         checked.where(F.col("_reason").isNull()).select(*columns).write.mode("overwrite").parquet(
             f"{target}/tables/{name}"
@@ -62,6 +64,7 @@ def load_marketplace_tables(spark: SparkSession, source: str, target: str | None
         checked.where(F.col("_reason").isNotNull()).select(
             F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.col("_raw").alias("row")
         ).write.mode("overwrite").parquet(f"{target}/quarantine/{name}")
+        checked.unpersist()
         written = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{target}/tables/{name}")
         quarantined = spark.read.parquet(f"{target}/quarantine/{name}")
         flags = written.select(F.lit(1).alias("w"), F.lit(0).alias("q")).unionByName(
