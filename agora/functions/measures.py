@@ -109,8 +109,17 @@ def percent(part, whole, places: int = 2) -> Column:
     return rounded_ratio(part, whole, places, scale=100)
 
 
-def rounded_days(total_micros, count, places: int = 1) -> Column:
-    """Mean days from a sum of microseconds and a row count, rounded once."""
+HOUR_MICROS = 3_600_000_000
+
+
+def rounded_duration(total_micros, count, unit_micros: int, places: int = 1) -> Column:
+    """Mean duration in units of ``unit_micros`` from a sum of microseconds
+    and a row count, rounded once."""
     a = col(total_micros).cast("decimal(38,0)")
-    b = (col(count).cast("decimal(20,0)") * F.lit(DAY_MICROS)).cast("decimal(38,0)")
+    b = (col(count).cast("decimal(20,0)") * F.lit(unit_micros)).cast("decimal(38,0)")
     return _round_integer_ratio(a, b, places)
+
+
+def rounded_days(total_micros, count, places: int = 1) -> Column:
+    """Mean days from a sum of microseconds and a row count, rounded once."""
+    return rounded_duration(total_micros, count, DAY_MICROS, places)

@@ -24,10 +24,11 @@ def exact_ratio_sql(num: str, den: str, places: int = 2, scale: int = 1) -> str:
     )
 
 
-def exact_days_sql(total_micros: str, count: str, places: int = 1) -> str:
-    """Mean days from a sum of microseconds and a row count, rounded once."""
+def exact_days_sql(total_micros: str, count: str, places: int = 1, unit_micros: int = 86400000000) -> str:
+    """Mean days (or another unit) from a sum of microseconds and a row
+    count, rounded once."""
     a = f"CAST({total_micros} AS HUGEINT)"
-    b = f"(CAST({count} AS HUGEINT) * 86400000000)"
+    b = f"(CAST({count} AS HUGEINT) * {unit_micros})"
     unit = 10**places
     step = "0." + "0" * (places - 1) + "1"
     return (

@@ -513,3 +513,29 @@ SELECT (SELECT CAST(SUM(price) AS DECIMAL(18,2)) FROM order_items WHERE price >
        (SELECT COUNT(DISTINCT order_id) FROM market_orders) AS total_orders,
        (SELECT COUNT(DISTINCT customer_unique_id) FROM customers) AS total_customers
 """
+
+
+@analysis
+def payment_installments_profile(m: Marketplace) -> DataFrame:
+    """How payments are split, per payment type and installment count:
+    payments (whole-row repeats counted once), distinct orders, the paid
+    total and the mean payment (2 places); sorted by type and installments."""
+    payments = m.payments.dropDuplicates(["order_id", "payment_sequential"])
+    return (
+        payments.groupBy("payment_type", "payment_installments")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count_distinct("order_id").alias("orders"),
+            money(F.sum("payment_value")).alias("total_value"),
+            rounded_mean(F.sum("payment_value"), F.count("payment_value")).alias("avg_value"),
+        )
+        .orderBy("payment_type", "payment_installments")
+    )
+
+
+PAYMENT_INSTALLMENTS_PROFILE_SQL = f"""
+SELECT payment_type, payment_installments, COUNT(*) AS payments, COUNT(DISTINCT order_id) AS orders,
+       CAST(SUM(payment_value) AS DECIMAL(18,2)) AS total_value,
+       {exact_ratio_sql('SUM(payment_value)', 'COUNT(payment_value)')} AS avg_value
+FROM (SELECT DISTINCT * FROM order_payments) p GROUP BY 1, 2 ORDER BY 1, 2
+"""
