@@ -31,12 +31,15 @@ def approx_monthly_unique_customers(m: Marketplace, lg_config_k: int = SKETCH_LG
     """Estimated distinct persons buying each purchase month, over delivered
     orders with at least one item (NULL purchase times form a NULL month)."""
     with_items = m.items.select("order_id").distinct()
-    orders = (
+    account_months = (
         m.orders.where(is_delivered())
         .select("order_id", "customer_id", month_start().alias("month"))
         .join(with_items, "order_id", "left_semi")
-        .join(m.customers.select("customer_id", "customer_unique_id"), "customer_id")
+        .select("customer_id", "month")
+        .distinct()
     )
+    # Accounts are reduced to one row per month before meeting customers.
+    orders = account_months.join(m.customers.select("customer_id", "customer_unique_id"), "customer_id")
     return approx_distinct(orders, ["month"], "customer_unique_id", "unique_customers", lg_config_k)
 
 
