@@ -32,8 +32,14 @@ def _count(df: DataFrame, check: str, table: str) -> DataFrame:
 
 
 def _unknown(df: DataFrame, key: str, ref: DataFrame, ref_key: str, check: str, table: str) -> DataFrame:
-    missing = df.select(key).join(ref.select(F.col(ref_key).alias(key)), key, "left_anti")
-    return _count(missing, check, table)
+    """Rows of ``df`` whose ``key`` is absent from ``ref``.  Rows are counted
+    per key first (partial counts inside each task), so a key holding a
+    third of the table is one row in the anti join."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    missing = per_key.join(ref.select(F.col(ref_key).alias(key)), key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failing_rows")).select(
+        F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), "failing_rows"
+    )
 
 
 def _repeated_rows(df: DataFrame, table: str) -> DataFrame:
