@@ -92,6 +92,7 @@ def ordered_positions(
     running_as: str = "running_total",
     count_as: str = "group_rows",
     total_as: str = "group_total",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Number the rows of ``df`` by ``value`` (NULL sorts as the largest
     value), then ``key`` ascending, within each ``partition_by`` group.
@@ -100,6 +101,7 @@ def ordered_positions(
     so ties share a rank), ``running_total`` (sum of ``value`` over positions
     up to this one; NULL values add nothing), and the group's row count and
     total.  ``key`` must be numeric and should be unique within a group.
+    Columns named in ``carry`` pass through unchanged.
     """
     parts = list(partition_by)
     # The population is read three times (size, cut points, final pass), so
@@ -107,7 +109,8 @@ def ordered_positions(
     # also cuts its lineage, so a lost executor does not recompute the joins
     # that produced it.
     shared_root(df.sparkSession)
-    base = df.select(*parts, key, value).checkpoint(eager=True)
+    carry = list(carry)
+    base = df.select(*parts, key, value, *carry).checkpoint(eager=True)
     ahead = F.col(value).desc_nulls_first() if descending else F.col(value).asc_nulls_last()
     # Sort value on an ascending double axis used only to choose buckets.
     axis = (-F.col(value) if descending else F.col(value)).cast("double")
@@ -137,7 +140,7 @@ def ordered_positions(
             F.count(F.lit(1)).over(whole).cast("long").alias(count_as),
             F.sum(value).over(whole).alias(total_as),
         ).select("*", F.rank().over(Window.partitionBy(*parts).orderBy(ahead)).cast("long").alias(rank_as))
-        return numbered.select(*parts, key, value, position_as, rank_as, running_as, count_as, total_as)
+        return numbered.select(*parts, key, value, *carry, position_as, rank_as, running_as, count_as, total_as)
 
     marked = _bucketize(base, F.coalesce(axis, F.lit(0.0)), splits, _P)
     marked = marked.withColumn(_P, F.when(F.col(value).isNull(), F.lit(null_bucket)).otherwise(F.col(_P)))
@@ -201,6 +204,7 @@ def ordered_positions(
         *parts,
         key,
         value,
+        *carry,
         (F.col("_row_offset") + F.col("_rn")).cast("long").alias(position_as),
         rank.cast("long").alias(rank_as),
         running.alias(running_as),
