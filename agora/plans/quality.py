@@ -1,8 +1,8 @@
 """Data quality: rows that break what the analyses lean on.
 
-Row-level predicates of one table are counted in a single aggregation pass
-over that table; reference checks are anti joins (only the key columns are
-read); repeated rows come from one grouping by all columns.  The result is
+Repeated rows and the row-level checks of a table come from one grouping
+by all its columns; reference checks are anti joins on per-key counts (only
+the key columns are read).  The result is
 one row per check and table, zero counts included.
 """
 
@@ -17,10 +17,20 @@ from agora.functions.measures import is_delivered
 from agora.sources.tables import TABLE_NAMES, Marketplace, analysis
 
 
-def _predicate_counts(df: DataFrame, table: str, checks: dict) -> DataFrame:
-    agg = df.agg(*[F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in checks.items()])
-    pairs = ", ".join(f"'{name}', `{name}`" for name in checks)
-    return agg.selectExpr(f"stack({len(checks)}, {pairs}) AS (check_name, failing_rows)").select(
+def _table_checks(df: DataFrame, table: str, checks: dict) -> DataFrame:
+    """Repeated rows and the row-level ``checks`` of one table in one pass.
+
+    Rows are grouped by all their columns (partial counts inside each task);
+    a group of c equal rows adds c - 1 repeats, and c to every check its
+    values fail, since the checks only read columns the group shares."""
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+    named = {"repeated_rows": F.lit(True), **checks}
+    agg = groups.agg(
+        F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_rows"),
+        *[F.coalesce(F.sum(F.when(cond, F.col("_c"))), F.lit(0)).alias(name) for name, cond in checks.items()],
+    )
+    pairs = ", ".join(f"'{name}', `{name}`" for name in named)
+    return agg.selectExpr(f"stack({len(named)}, {pairs}) AS (check_name, failing_rows)").select(
         "check_name", F.lit(table).alias("table_name"), F.col("failing_rows").cast("long")
     )
 
@@ -42,50 +52,37 @@ def _unknown(df: DataFrame, key: str, ref: DataFrame, ref_key: str, check: str,
     )
 
 
-def _repeated_rows(df: DataFrame, table: str) -> DataFrame:
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
-    return groups.agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("long").alias("failing_rows")).select(
-        F.lit("repeated_rows").alias("check_name"), F.lit(table).alias("table_name"), "failing_rows"
-    )
-
-
 @analysis
 def data_quality_report(m: Marketplace) -> DataFrame:
     """Counts of repeated rows in every table, missing values, broken
     references, impossible dates, orders without items or reviews, and
     review ids shared by several orders."""
     o, i, r = m.orders, m.items, m.reviews
-    parts = [_repeated_rows(m.table(t), t) for t in TABLE_NAMES]
-    parts.append(
-        _predicate_counts(
-            o,
-            "market_orders",
-            {
-                "null_purchase_time": F.col("order_purchase_timestamp").isNull(),
-                "delivered_without_date": is_delivered() & F.col("order_delivered_customer_date").isNull(),
-                "delivered_before_purchase": F.col("order_delivered_customer_date")
-                < F.col("order_purchase_timestamp"),
-            },
-        )
-    )
+    row_checks = {
+        "customers": {},
+        "market_orders": {
+            "null_purchase_time": F.col("order_purchase_timestamp").isNull(),
+            "delivered_without_date": is_delivered() & F.col("order_delivered_customer_date").isNull(),
+            "delivered_before_purchase": F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp"),
+        },
+        "order_items": {
+            "null_price": F.col("price").isNull(),
+            "nonpositive_price": F.col("price") <= 0,
+            "null_freight": F.col("freight_value").isNull(),
+        },
+        "products": {"null_category": F.col("product_category_name").isNull()},
+        "sellers": {},
+        "order_reviews": {"null_score": F.col("review_score").isNull()},
+        "order_payments": {},
+    }
+    parts = [_table_checks(m.table(t), t, row_checks[t]) for t in TABLE_NAMES]
     parts += [
         _unknown(o, "customer_id", m.customers, "customer_id", "unknown_customer", "market_orders"),
         _unknown(o, "order_id", i, "order_id", "no_items", "market_orders"),
         _unknown(o, "order_id", r, "order_id", "no_review", "market_orders"),
-        _predicate_counts(
-            i,
-            "order_items",
-            {
-                "null_price": F.col("price").isNull(),
-                "nonpositive_price": F.col("price") <= 0,
-                "null_freight": F.col("freight_value").isNull(),
-            },
-        ),
         _unknown(i, "order_id", o, "order_id", "unknown_order", "order_items"),
         _unknown(i, "product_id", m.products, "product_id", "unknown_product", "order_items"),
         _unknown(i, "seller_id", m.sellers, "seller_id", "unknown_seller", "order_items"),
-        _predicate_counts(m.products, "products", {"null_category": F.col("product_category_name").isNull()}),
-        _predicate_counts(r, "order_reviews", {"null_score": F.col("review_score").isNull()}),
         _unknown(r, "order_id", o, "order_id", "unknown_order", "order_reviews"),
         _unknown(m.payments, "order_id", o, "order_id", "unknown_order", "order_payments"),
     ]
