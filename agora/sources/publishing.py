@@ -111,5 +111,6 @@ def upsert_monthly_performance(spark: SparkSession, source: str, target_table: s
     changed_months = changes.select(MONTH_KEY)
     kept = stored.join(changed_months, stored[MONTH_KEY].eqNullSafe(changed_months[MONTH_KEY]), "left_anti")
     merged = kept.unionByName(changes.where(F.col("action") != "delete").drop("action")).checkpoint()
-    merged.write.mode("overwrite").saveAsTable(target_table)
+    # Overwrite in place: the table keeps its location and definition.
+    merged.select(*stored.columns).write.insertInto(target_table, overwrite=True)
     return spark.table(target_table)
