@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.functions.measures import MONEY, is_delivered, money, rounded_mean
+from agora.functions.measures import MONEY, is_delivered, money, month_start, percent, rounded_mean, rounded_ratio
 from agora.functions.sql_text import exact_ratio_sql
 from agora.operators.ranking import top_n, top_n_per_group
 from agora.plans.common import order_item_totals
@@ -539,3 +539,125 @@ SELECT payment_type, payment_installments, COUNT(*) AS payments, COUNT(DISTINCT
        {exact_ratio_sql('SUM(payment_value)', 'COUNT(payment_value)')} AS avg_value
 FROM (SELECT DISTINCT * FROM order_payments) p GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+@analysis
+def freight_share_by_category(m: Marketplace) -> DataFrame:
+    """Where shipping cost weighs most: per product category (NULL included)
+    and purchase month, every status, the item rows, net revenue and freight
+    (sums of present values), and freight as a percent of price plus freight
+    over items with both present (2 places).  Items are summed per product
+    and month before the join to products, so a best-selling product is one
+    row per month there."""
+    months = m.orders.select("order_id", month_start().alias("month"))
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    per_product = (
+        m.items.select("order_id", "product_id", "price", "freight_value")
+        .join(months, "order_id")
+        .groupBy("product_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.sum("price").alias("net"),
+            F.sum("freight_value").alias("freight"),
+            F.sum(F.when(both, F.col("freight_value"))).alias("paired_freight"),
+            F.sum(F.when(both, F.col("price") + F.col("freight_value"))).alias("paired_gross"),
+        )
+    )
+    return (
+        per_product.join(m.products.select("product_id", "product_category_name"), "product_id")
+        .groupBy("product_category_name", "month")
+        .agg(
+            F.sum("items").cast("long").alias("items"),
+            money(F.sum("net")).alias("net_revenue"),
+            money(F.sum("freight")).alias("freight"),
+            F.sum("paired_freight").alias("paired_freight"),
+            F.sum("paired_gross").alias("paired_gross"),
+        )
+        .select(
+            "product_category_name",
+            "month",
+            "items",
+            "net_revenue",
+            "freight",
+            rounded_ratio("paired_freight", "paired_gross", 2, scale=100).alias("freight_share_pct"),
+        )
+        .orderBy(F.col("product_category_name").asc_nulls_last(), F.col("month").asc_nulls_last())
+    )
+
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = f"""
+WITH r AS (
+  SELECT p.product_category_name, CAST(date_trunc('month', o.order_purchase_timestamp) AS TIMESTAMP) AS month,
+         i.price, i.freight_value
+  FROM order_items i JOIN market_orders o ON i.order_id = o.order_id
+  JOIN products p ON i.product_id = p.product_id
+)
+SELECT product_category_name, month, COUNT(*) AS items,
+       CAST(SUM(price) AS DECIMAL(18,2)) AS net_revenue, CAST(SUM(freight_value) AS DECIMAL(18,2)) AS freight,
+       {exact_ratio_sql('SUM(CASE WHEN price IS NOT NULL THEN freight_value END)', 'SUM(price + freight_value)', 2, 100)}
+         AS freight_share_pct
+FROM r GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
+"""
+
+
+@analysis
+def seller_review_scores(m: Marketplace) -> DataFrame:
+    """Review scores per seller over delivered orders, each review counted
+    once per order the seller took part in (not once per item): orders,
+    orders with a scored review, scored reviews (whole-row repeats
+    collapsed), their mean score and the percent of scores 1 or 2.  The
+    seller's state and city come from ``sellers``; unknown sellers drop out."""
+    delivered = m.orders.where(is_delivered()).select("order_id")
+    pairs = m.items.select("order_id", "seller_id").distinct().join(delivered, "order_id", "left_semi")
+    scores = (
+        m.reviews.dropDuplicates(["review_id", "order_id"])
+        .where(F.col("review_score").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("scored"),
+            F.sum("review_score").cast("long").alias("score_sum"),
+            F.count(F.when(F.col("review_score") <= 2, F.lit(1))).alias("low"),
+        )
+    )
+    per_seller = (
+        pairs.join(scores, "order_id", "left")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("scored").alias("reviewed_orders"),
+            F.coalesce(F.sum("scored"), F.lit(0)).cast("long").alias("scored_reviews"),
+            F.sum("score_sum").alias("score_sum"),
+            F.coalesce(F.sum("low"), F.lit(0)).alias("low"),
+        )
+    )
+    return per_seller.join(m.sellers.select("seller_id", "seller_state", "seller_city"), "seller_id").select(
+        "seller_id",
+        "seller_state",
+        "seller_city",
+        "orders",
+        "reviewed_orders",
+        "scored_reviews",
+        rounded_mean("score_sum", "scored_reviews").alias("avg_score"),
+        percent("low", "scored_reviews").alias("low_score_pct"),
+    )
+
+
+SELLER_REVIEW_SCORES_SQL = f"""
+WITH pairs AS (
+  SELECT DISTINCT i.order_id, i.seller_id FROM order_items i JOIN market_orders o ON i.order_id = o.order_id
+  WHERE o.order_status = 'delivered'
+), sc AS (
+  SELECT order_id, COUNT(*) AS scored, SUM(review_score) AS score_sum,
+         COUNT(CASE WHEN review_score <= 2 THEN 1 END) AS low
+  FROM (SELECT DISTINCT * FROM order_reviews) r WHERE review_score IS NOT NULL GROUP BY 1
+), ps AS (
+  SELECT p.seller_id, COUNT(*) AS orders, COUNT(sc.scored) AS reviewed_orders,
+         CAST(COALESCE(SUM(sc.scored), 0) AS BIGINT) AS scored_reviews, SUM(sc.score_sum) AS score_sum,
+         COALESCE(SUM(sc.low), 0) AS low
+  FROM pairs p LEFT JOIN sc ON p.order_id = sc.order_id GROUP BY 1
+)
+SELECT ps.seller_id, s.seller_state, s.seller_city, orders, reviewed_orders, scored_reviews,
+       {exact_ratio_sql('score_sum', 'scored_reviews')} AS avg_score,
+       {exact_ratio_sql('low', 'scored_reviews', 2, 100)} AS low_score_pct
+FROM ps JOIN sellers s ON ps.seller_id = s.seller_id
+"""
