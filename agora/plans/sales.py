@@ -406,15 +406,22 @@ SELECT * FROM (
 
 
 @analysis
-def orders_with_customer(m: Marketplace, n: int = 10) -> DataFrame:
+def orders_with_customer(m: Marketplace, n: int = 10, candidates: int = 4) -> DataFrame:
     """Preview: the ``n`` orders with the smallest id that have a matching
-    account, with the account's city and state."""
-    joined = m.orders.select("order_id", "order_status", "customer_id").join(
-        m.customers.select("customer_id", "customer_city", "customer_state"), "customer_id"
-    )
-    return top_n(
-        joined.select("order_id", "order_status", "customer_city", "customer_state"), n, F.col("order_id").asc()
-    )
+    account, with the account's city and state.
+
+    The ``candidates * n`` smallest order ids are taken first (a per-task
+    top-k, no shuffle of the orders) and matched against the accounts by
+    broadcasting those few ids.  If at least ``n`` of them match, the answer
+    is among them; otherwise the whole tables are joined."""
+    orders = m.orders.select("order_id", "order_status", "customer_id")
+    accounts = m.customers.select("customer_id", "customer_city", "customer_state")
+    columns = ["order_id", "order_status", "customer_city", "customer_state"]
+    first = orders.orderBy("order_id").limit(candidates * n)
+    matched = F.broadcast(first).join(accounts, "customer_id").select(*columns)
+    if matched.count() >= n:
+        return top_n(matched, n, F.col("order_id").asc())
+    return top_n(orders.join(accounts, "customer_id").select(*columns), n, F.col("order_id").asc())
 
 
 ORDERS_WITH_CUSTOMER_SQL = """

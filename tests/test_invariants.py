@@ -82,3 +82,18 @@ def test_no_python_evaluation_or_cartesian_products(spark, tiny):
         plan = fn(spark, tiny)._jdf.queryExecution().executedPlan().toString()
         for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert node not in plan, (fn.__name__, node)
+
+
+def test_order_preview_falls_back_when_few_candidates_match(spark):
+    """Made-up orders whose smallest ids belong to unknown accounts."""
+    from agora.plans import sales
+    from agora.sources.tables import TABLE_SCHEMAS
+
+    orders = spark.createDataFrame(
+        [(i, 1 if i > 45 else 999, "delivered", None, None, None, None, None) for i in range(1, 61)],
+        TABLE_SCHEMAS["market_orders"],
+    )
+    accounts = spark.createDataFrame([(1, 11, "00001", "alpha", "AA")], TABLE_SCHEMAS["customers"])
+    m = Marketplace.of(spark, market_orders=orders, customers=accounts)
+    got = [r[0] for r in sales.orders_with_customer(m, n=10).collect()]
+    assert got == list(range(46, 56))
