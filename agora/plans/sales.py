@@ -668,3 +668,52 @@ SELECT ps.seller_id, s.seller_state, s.seller_city, orders, reviewed_orders, sco
        {exact_ratio_sql('low', 'scored_reviews', 2, 100)} AS low_score_pct
 FROM ps JOIN sellers s ON ps.seller_id = s.seller_id
 """
+
+
+@analysis
+def seller_state_reach(m: Marketplace) -> DataFrame:
+    """How far sellers ship, per seller state over delivered orders: the
+    order-seller shipments (an order counts once per seller in it), those to
+    a buyer in the same state, that share in percent, and the number of
+    buyer states reached.  Shipments are counted per seller and account,
+    then per seller and buyer state, before meeting ``sellers``, so a seller
+    with a tenth of all items is at most one row per buyer state there."""
+    delivered = m.orders.where(is_delivered()).select("order_id", "customer_id")
+    shipments = m.items.select("order_id", "seller_id").distinct().join(delivered, "order_id")
+    per_account = shipments.groupBy("seller_id", "customer_id").agg(F.count(F.lit(1)).alias("shipments"))
+    per_buyer_state = (
+        per_account.join(m.customers.select("customer_id", "customer_state"), "customer_id")
+        .groupBy("seller_id", "customer_state")
+        .agg(F.sum("shipments").alias("shipments"))
+    )
+    rows = per_buyer_state.join(m.sellers.select("seller_id", "seller_state"), "seller_id")
+    same = F.col("customer_state") == F.col("seller_state")
+    return (
+        rows.groupBy("seller_state")
+        .agg(
+            F.sum("shipments").cast("long").alias("shipments"),
+            F.coalesce(F.sum(F.when(same, F.col("shipments"))), F.lit(0)).cast("long").alias("same_state_shipments"),
+            F.count_distinct("customer_state").alias("buyer_states"),
+        )
+        .withColumn("same_state_pct", percent("same_state_shipments", "shipments"))
+        .orderBy("seller_state")
+    )
+
+
+SELLER_STATE_REACH_SQL = f"""
+WITH ship AS (
+  SELECT DISTINCT i.order_id, i.seller_id, o.customer_id
+  FROM order_items i JOIN market_orders o ON i.order_id = o.order_id WHERE o.order_status = 'delivered'
+), r AS (
+  SELECT s.seller_state, c.customer_state
+  FROM ship JOIN customers c ON ship.customer_id = c.customer_id JOIN sellers s ON ship.seller_id = s.seller_id
+), a AS (
+  SELECT seller_state, COUNT(*) AS shipments,
+         COUNT(CASE WHEN customer_state = seller_state THEN 1 END) AS same_state_shipments,
+         COUNT(DISTINCT customer_state) AS buyer_states
+  FROM r GROUP BY 1
+)
+SELECT seller_state, shipments, same_state_shipments, buyer_states,
+       {exact_ratio_sql('same_state_shipments', 'shipments', 2, 100)} AS same_state_pct
+FROM a ORDER BY 1
+"""
