@@ -1,7 +1,7 @@
 """Data quality: rows that break what the analyses lean on.
 
 Repeated rows and the row-level checks of a table come from one grouping
-by all its columns; reference checks are anti joins on per-key counts (only
+by all its columns; referential checks are anti joins on per-key counts (only
 the key columns are read).  The result is
 one row per check and table, zero counts included.
 """

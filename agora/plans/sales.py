@@ -292,7 +292,7 @@ SELECT * FROM (
 
 @analysis
 def revenue_by_payment_type(m: Marketplace) -> DataFrame:
-    """Per payment type, as the source computes it: distinct orders, the
+    """Per payment type, by the established report definition: distinct orders, the
     sum of item rows over payment rows, and the order's gross total counted
     once per payment x item row.  See :func:`revenue_by_payment_type_once`
     for each order counted once."""

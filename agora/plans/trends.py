@@ -102,8 +102,8 @@ FROM l ORDER BY month NULLS LAST
 @analysis
 def yearly_revenue_growth(m: Marketplace) -> DataFrame:
     """Yearly gross revenue with the previous listed year's revenue, the
-    change and the change as a fraction (not times 100), as the source
-    reports it.  See :func:`yearly_revenue_growth_percent` for percent."""
+    change and the change as a fraction (not times 100), as the yearly
+    report defines it.  See :func:`yearly_revenue_growth_percent` for percent."""
     series = _gross_by_period(m, year_start(), "year")
     return _growth(series, "year", "previous_year_revenue", scale=1).orderBy(F.col("year").asc_nulls_last())
 
