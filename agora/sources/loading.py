@@ -88,3 +88,17 @@ def load_marketplace_tables(spark: SparkSession, source: str, target: str | None
 def typed_tables_location(target: str) -> str:
     """Folder holding the typed tables written by :func:`load_marketplace_tables`."""
     return f"{target.rstrip('/')}/tables"
+
+
+def _load_counts_sql(name: str) -> str:
+    valid = " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_COLUMNS[name])
+    return (
+        f"SELECT '{name}' AS table_name, COUNT(*) AS rows_read, "
+        f"COUNT(*) FILTER (WHERE {valid}) AS rows_written, "
+        f"COUNT(*) FILTER (WHERE NOT ({valid})) AS rows_quarantined FROM {name}"
+    )
+
+
+# Row counts when the stored types already match the declared ones, so only
+# missing required values set rows aside.
+LOAD_MARKETPLACE_TABLES_SQL = "\nUNION ALL\n".join(_load_counts_sql(name) for name in TABLE_NAMES)

@@ -85,3 +85,10 @@ def test_upsert_merges_by_month(spark, sf001):
     assert changes.count() == 0
     again = publishing.upsert_monthly_performance(spark, sf001, table)
     assert rows_of(again.collect()) == rows_of(rows)
+
+
+def test_counts_match_reference_sql(spark, odd, scratch_dir):
+    from tests.oracle import assert_matches_sql
+
+    assert_matches_sql(loading.load_marketplace_tables(spark, odd, f"{scratch_dir}/t"), odd, loading.LOAD_MARKETPLACE_TABLES_SQL)
+    assert_matches_sql(publishing.publish_reporting_views(spark, odd), odd, publishing.PUBLISH_REPORTING_VIEWS_SQL)
