@@ -1,0 +1,2 @@
+"""Shared column expressions (exact rounding, periods, durations) and the
+DuckDB text used by reference SQL."""

@@ -1,0 +1,2 @@
+"""The analyses, grouped by subject: sales, trends, customers, fulfilment,
+reporting views, estimates and data quality."""
