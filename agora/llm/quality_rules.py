@@ -22,7 +22,7 @@ from agora.llm import tables
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: How sentences and quotations end in the scripts we expect.
-ENDINGS = r"[.!?…。！？؟।:;\"'”’»)\]]$"
+ENDINGS = ".!?…。！？؟।:;\"'”’»)]"
 #: Phrases of page furniture, searched in lower-cased lines.
 BOILERPLATE = (
     r"all rights reserved|terms (of|and) (use|service|conditions)|privacy policy|cookie (policy|settings)|uses? cookies"
@@ -43,17 +43,13 @@ def total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda a, b: a + b)
 
 
-def characters(text: Column) -> Column:
-    """Characters other than ASCII white space."""
-    return F.length(F.translate(text, SPACE, "")).cast("long")
-
-
-def count_of(text: Column, characters: str) -> Column:
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"[ \t\n\x0B\f\r]+"), "")
 
 
-def words_of(text: Column) -> Column:
-    return F.array_remove(F.split(F.translate(text, SPACE, " " * len(SPACE)), " "), "")
+def stripped(line: Column) -> Column:
+    """The line without white space at its end; empty if it has no word."""
+    return F.rtrim(line, F.lit(SPACE))
 
 
 def lines_of(text: Column) -> Column:
@@ -82,13 +78,13 @@ def repeated_words(words: Column, size: int = 3) -> Column:
 
 
 def good_line(line: Column) -> Column:
-    """Whether a line reads as running text. A line without words is good: it costs nothing."""
-    spaces = F.length(line) - F.length(F.translate(line, SPACE, ""))
-    words = spaces + 1
-    shouted = (F.upper(line) == line) & (F.lower(line) != line) & (words > 2)
-    symbols = count_of(line, SYMBOLS + "•·»") * 5 > words
-    unfinished = ~F.rtrim(F.translate(line, SPACE, " " * len(SPACE))).rlike(ENDINGS)
-    return (characters(line) == 0) | ~(unfinished | shouted | symbols | F.lower(line).rlike(BOILERPLATE))
+    """Whether a line reads as running text. A line without words is good: it costs nothing.
+    Cheap rules come first; page furniture is looked for in short lines only."""
+    unfinished = ~F.right(stripped(line), F.lit(1)).isin(*ENDINGS)
+    shouted = (F.upper(line) == line) & (F.lower(line) != line) & line.rlike(r"\S\s+\S+\s+\S")
+    symbols = F.regexp_count(line, F.lit(r"[#*$%&|<>•·»]")) * 30 > F.length(line)
+    furniture = (F.length(line) < 300) & F.lower(line).rlike(BOILERPLATE)
+    return (stripped(line) == "") | ~(unfinished | shouted | symbols | furniture)
 
 
 def cleaned(text: Column) -> Column:
@@ -99,11 +95,11 @@ def cleaned(text: Column) -> Column:
 def measured(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Adds one struct column ``quality``: the counts, ``base_failed``, ``cleaned`` (text) and ``kept``."""
     text = tables.text_or_empty(text_column)
-    with_word = F.filter(lines_of(text), lambda line: characters(line) > 0)
+    with_word = F.filter(lines_of(text), lambda line: stripped(line) != "")
     counts = F.struct(
-        bound(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_words(w).alias("repeated"))).alias("words"),
-        characters(text).alias("word_chars"),
-        count_of(text, SYMBOLS).alias("n_symbols"),
+        bound(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), F.length(F.array_join(w, "")).cast("long").alias("chars"), repeated_words(w).alias("repeated"))).alias("words"),
+        F.length(text).alias("size"),
+        F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         bound(with_word, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"),
         cleaned(text).alias("cleaned"),
     )
@@ -112,9 +108,9 @@ def measured(documents: DataFrame, text_column: str = "text") -> DataFrame:
         n, repeated = c["words"]["n"], c["words"]["repeated"]
         failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
         return F.struct(
-            n.alias("n_words"), c["word_chars"].alias("word_chars"), c["n_symbols"].alias("n_symbols"), c["n_dup_lines"].alias("n_dup_lines"),
+            n.alias("n_words"), c["words"]["chars"].alias("word_chars"), c["n_symbols"].alias("n_symbols"), c["n_dup_lines"].alias("n_dup_lines"),
             repeated.alias("n_repeat_words"), failed.alias("base_failed"), c["cleaned"].alias("cleaned"),
-            (~failed & (100 * characters(c["cleaned"]) >= MIN_KEPT_PERCENT * c["word_chars"])).alias("kept"),
+            (~failed & (100 * F.length(c["cleaned"]) >= MIN_KEPT_PERCENT * c["size"])).alias("kept"),
         )
 
     return documents.withColumn("quality", bound(counts, judged))
