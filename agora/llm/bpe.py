@@ -24,7 +24,6 @@ import re
 import tempfile
 import unicodedata
 import uuid
-from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
@@ -49,7 +48,8 @@ SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Texts are cut into pieces of about this many characters, between words.
 PIECE = 1 << 20
 #: Encoded words that a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
+NEVER = np.iinfo(np.int64).max
 SECTIONS = ("edges", "targets", "outputs", "final", "word_ids", "word_ends", "merges", "token_bytes", "token_ends")
 
 
@@ -105,21 +105,50 @@ class Merger:
         single = {t: i for i, t in reversed([*enumerate(tokens)]) if len(t) == 1}
         self.single = [single.get(bytes([b]), -1) for b in range(256)]
 
-    def __call__(self, word: bytes) -> tuple[int, ...]:
-        ids = [self.single[b] for b in word]
-        if len(ids) > 40:
-            return self.long(ids)
-        ranks, no = self.ranks, (1 << 30, 0)
-        found = [ranks.get(p, no) for p in zip(ids, ids[1:])]
-        while found and (best := min(found))[0] < no[0]:
-            i = found.index(best)
-            ids[i : i + 2] = [best[1]]
-            del found[i]
-            if i:
-                found[i - 1] = ranks.get((ids[i - 1], ids[i]), no)
-            if i < len(found):
-                found[i] = ranks.get((ids[i], ids[i + 1]), no)
-        return tuple(ids)
+        self.size = len(tokens)
+        keys = merges[:, 0].astype(np.int64) * self.size + merges[:, 1]
+        self.order = np.argsort(keys)
+        self.keys, self.to = keys[self.order], merges[:, 2]
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge rank of each pair of ids, NEVER for pairs that do not merge."""
+        key = left.astype(np.int64) * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.order[at], NEVER)
+
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word as packed 32-bit integers. Words of ordinary length are merged
+        together: every round joins each word's leftmost pair of lowest rank."""
+        out = [np.array(self.long([self.single[b] for b in w]), np.int32).tobytes() if len(w) > 64 or not len(self.keys) else b"" for w in words]
+        short = [i for i, (w, ids) in enumerate(zip(words, out)) if w and not ids]
+        ids = np.array(self.single, np.int32)[np.frombuffer(b"".join(words[i] for i in short), np.uint8)]
+        word = np.repeat(np.arange(len(short)), [len(words[i]) for i in short])
+        last = np.append(word[1:] != word[:-1], True)[: len(word)]  # of its word
+        ranks = np.where(last, NEVER, self.rank(ids, np.roll(ids, -1)))
+        while len(word):
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            sizes = np.diff(np.append(starts, len(word)))
+            best = np.minimum.reduceat(ranks, starts)
+            done = best == NEVER
+            if done.any():
+                packed, ends = ids[np.repeat(done, sizes)].tobytes(), 4 * np.cumsum(sizes[done])
+                for w, a, b in zip(word[starts[done]].tolist(), (ends - 4 * sizes[done]).tolist(), ends.tolist()):
+                    out[short[w]] = packed[a:b]
+                going = np.repeat(~done, sizes)
+                ids, word, ranks, best, sizes = ids[going], word[going], ranks[going], best[~done], sizes[~done]
+                if not len(word):
+                    break
+            at = np.flatnonzero(ranks == np.repeat(best, sizes))
+            at = at[np.append(True, word[at[1:]] != word[at[:-1]])]
+            ids[at] = self.to[best]
+            stays = np.ones(len(word), bool)
+            stays[at + 1] = False
+            ids, word, ranks = ids[stays], word[stays], ranks[stays]
+            at -= np.arange(len(at))  # one id went from every word before
+            for left in (at, at[at > 0] - 1):
+                right = np.minimum(left + 1, len(word) - 1)
+                ranks[left] = np.where((word[left] == word[right]) & (left != right), self.rank(ids[left], ids[right]), NEVER)
+        return out
 
     def long(self, ids: list[int]) -> tuple[int, ...]:
         """The same merges with a heap, for words of any length."""
@@ -190,7 +219,7 @@ class Vocabulary:
     """What an executor's Python worker needs, memory-mapped from one file of 32-bit integers."""
 
     def __init__(self, path: str, special: dict[str, int]):
-        flat = np.memmap(path, np.int32, "r")
+        flat = np.memmap(path, np.int32, "r").view(np.ndarray)
         ends = len(SECTIONS) + np.cumsum(flat[: len(SECTIONS)])
         self.parts = dict(zip(SECTIONS, np.split(flat[: ends[-1]], [len(SECTIONS), *ends[:-1]])[1:], strict=True))
         blob, at = self.parts["token_bytes"].astype(np.uint8).tobytes(), self.parts["token_ends"].tolist()
@@ -198,7 +227,7 @@ class Vocabulary:
         self.merge = Merger(self.parts["merges"].reshape(-1, 3), self.tokens)
         self.special = special
         self.between = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self.seen: dict[str, tuple[int, ...]] = {}
+        self.seen: dict[str, bytes] = {}
 
     def find(self, words: list[bytes]) -> np.ndarray:
         """The lexicon number of each word, -1 for others; all words advance together, byte by byte."""
@@ -217,27 +246,30 @@ class Vocabulary:
             depth += 1
         return np.where((state >= 0) & (self.parts["final"][state] > 0), found, -1)
 
-    def learn(self, words: set[str]) -> None:
-        if len(self.seen) + len(words) > REMEMBERED:
+    def learn(self, words: list[str]) -> None:
+        raw = [w.encode("utf-8", "replace") for w in words]
+        ids, ends, at = self.parts["word_ids"], self.parts["word_ends"].tolist(), self.find(raw).tolist()
+        strange = iter(self.merge([b for b, i in zip(raw, at) if i < 0]))
+        self.seen.update((w, ids[ends[i] : ends[i + 1]].tobytes() if i >= 0 else next(strange)) for w, i in zip(words, at))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text; what is new in any of them is looked up together."""
+        parts = []  # of all texts in turn: which text, and its words or a special token's packed id
+        for i, text in enumerate(texts):
+            for part in self.between.split(text) if self.between else [text]:
+                if part in self.special:
+                    parts.append((i, np.int32(self.special[part]).tobytes()))
+                elif part:
+                    parts += [(i, split_words(piece)) for piece in pieces(part)]
+        used = set().union(*(words for _, words in parts if isinstance(words, list)))
+        if len(self.seen) + len(used) > REMEMBERED:
             self.seen.clear()
-        listed = [*words]
-        raw = [w.encode("utf-8", "replace") for w in listed]
-        ids, ends = self.parts["word_ids"], self.parts["word_ends"]
-        for word, b, at in zip(listed, raw, self.find(raw).tolist()):
-            self.seen[word] = tuple(ids[ends[at] : ends[at + 1]].tolist()) if at >= 0 else self.merge(b)
-
-    def encode(self, text: str, into: array) -> None:
-        for part in self.between.split(text) if self.between else [text]:
-            if part in self.special:
-                into.append(self.special[part])
-                continue
-            for piece in pieces(part) if part else ():
-                words = split_words(piece)
-                if new := set(words).difference(self.seen):
-                    self.learn(new)
-                    if not new.issuperset(words):
-                        self.learn(set(words).difference(self.seen))
-                into.extend(chain.from_iterable(map(self.seen.__getitem__, words)))
+        if new := used.difference(self.seen):
+            self.learn([*new])
+        out: list[list[bytes]] = [[] for _ in texts]
+        for i, words in parts:
+            out[i].append(b"".join(map(self.seen.__getitem__, words)) if isinstance(words, list) else words)
+        return [b"".join(x) for x in out]
 
 
 @functools.cache
@@ -245,17 +277,17 @@ def vocabulary(name: str, special: tuple[tuple[str, int], ...]) -> Vocabulary:
     return Vocabulary(SparkFiles.get(name), dict(special))
 
 
-def frequent_words(documents: DataFrame, column: str, size: int) -> list[str]:
-    """The commonest words of the whole corpus, at most ``size``. Texts are split at
-    spaces and counted by Spark; only the commonest pieces reach the driver."""
-    piece = F.explode(F.split(tables.text_or_empty(column), " ")).alias("piece")
-    counted = documents.select(piece).where(F.length("piece").between(1, 40)).groupBy("piece").count()
-    top = counted.where("count > 1").orderBy(F.desc("count"), "piece").limit(size).collect()
+def frequent_words(documents: DataFrame, column: str, share: float) -> list[str]:
+    """Words that make up at least ``share`` of the whole corpus, commonest first. There
+    are at most 1 / share of them, however large the corpus, and only they reach the driver."""
+    text = tables.text_or_empty(column)
+    total = documents.agg(F.coalesce(F.sum(F.length(text).cast("long") + 1), F.lit(0))).first()[0]
+    counted = documents.select(F.explode(F.split(text, " ")).alias("piece")).where(F.length("piece").between(1, 40)).groupBy("piece").count()
     words: Counter[str] = Counter()
-    for row in top:
+    for row in counted.where((F.length("piece") + 1) * F.col("count") >= share * total).toLocalIterator():
         for word in split_words(" " + row["piece"]):
             words[word] += row["count"]
-    return [w for w, _ in words.most_common(size)]
+    return [w for w, _ in words.most_common()]
 
 
 class Codec:
@@ -265,10 +297,10 @@ class Codec:
         self.name, self.special = name, tuple(special.items())
 
     @classmethod
-    def fit(cls, documents: DataFrame, column: str, tokenizer: str, lexicon_size: int = 100_000) -> Codec:
+    def fit(cls, documents: DataFrame, column: str, tokenizer: str, share: float = 2e-6) -> Codec:
         """Compiles a lexicon for this corpus. ``tokenizer`` is a byte-level BPE file
         in the JSON format of public tokenizers, read on the driver."""
-        return cls.compile(documents.sparkSession, tokenizer, frequent_words(documents, column, lexicon_size))
+        return cls.compile(documents.sparkSession, tokenizer, frequent_words(documents, column, share))
 
     @classmethod
     def compile(cls, spark: SparkSession, tokenizer: str, words: list[str]) -> Codec:
@@ -287,7 +319,7 @@ class Codec:
         merges = np.array([(vocab[a], vocab[b], vocab[a + b]) for a, b in pairs], np.int32).reshape(-1, 3)
         merge, lexicon = Merger(merges, tokens), sorted({w.encode("utf-8", "replace") for w in words if w})
         parts = compile_lexicon(lexicon)
-        parts["word_ids"], parts["word_ends"] = joined([merge(w) for w in lexicon])
+        parts["word_ids"], parts["word_ends"] = joined([np.frombuffer(ids, np.int32) for ids in merge(lexicon)])
         parts["token_bytes"], parts["token_ends"] = joined(tokens)
         parts["merges"] = merges.ravel()
         # Spark copies the driver's file to every executor, those that start later included.
@@ -307,11 +339,10 @@ class Codec:
 
 def encoder(name: str, special: tuple) -> Callable[[pa.Array], pa.Array]:
     def encode(texts: pa.Array) -> pa.Array:
-        known, ids, ends = vocabulary(name, special), array("i"), [0]
-        for text in texts:
-            known.encode(text.as_py() or "", ids)
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
+        known = vocabulary(name, special)
+        ids = [x for i in range(0, len(texts), 512) for x in known.encode([t or "" for t in texts[i : i + 512].to_pylist()])]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return encode
 

@@ -22,7 +22,7 @@ def rows(spark):
 
 
 def test_encodes_as_the_public_library_and_decodes_back(rows):
-    codec = bpe.Codec.fit(rows, "text", TOKENIZER, lexicon_size=3)
+    codec = bpe.Codec.fit(rows, "text", TOKENIZER, share=0.01)
     library = Tokenizer.from_file(TOKENIZER)
     got = rows.withColumn("ids", codec.encode("text")).withColumn("back", codec.decode("ids")).collect()
     for row in got:
