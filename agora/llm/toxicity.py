@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.llm import tables
@@ -148,8 +148,8 @@ class Model:
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """``text`` and ``label`` of up to ``size`` documents of each class, picked by a hash of their id."""
-    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"), place.alias("place")).where(F.col("place") <= size)
+    of_class = [labels.where(F.col(label) == k).select("doc_id", F.col(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size) for k in (0, 1)]
+    chosen = of_class[0].unionAll(of_class[1])
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")  # at most 2 * size small rows
 
 

@@ -138,7 +138,7 @@ def merged(runs: list[list[tuple]]) -> Iterator[tuple]:
 def merge_index(index: DataFrame) -> DataFrame:
     """The index in global order of URL key, time and id. Ranges of keys are merged in
     parallel; a URL with very many captures spreads over several ranges."""
-    keyed = index.withColumn("url_key", url_key(F.col("url")))
+    keyed = index.withColumn("url_key", url_key(F.col("url"))).checkpoint()  # dealing out ranges reads it twice
     order = ["url_key", "captured", "capture_id"]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
