@@ -13,10 +13,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from agora.sources.storage import job_dir
 from agora.sources.tables import REQUIRED_COLUMNS, TABLE_NAMES, TABLE_SCHEMAS
@@ -38,13 +37,17 @@ def validate(raw: DataFrame, name: str) -> DataFrame:
                 f"try_cast(`{field.name}` AS {field.dataType.simpleString()})"
             )
             problems.append(F.when(F.col(field.name).isNotNull() & value.isNull(), F.lit(f"unconvertible {field.name}")))
+            if isinstance(field.dataType, NumericType):
+                exact = lambda column: F.expr(f"try_cast({column} AS DECIMAL(38,10))")
+                stored = exact(f"`{field.name}`")
+                problems.append(F.when(stored != value.cast("decimal(38,10)"), F.lit(f"inexact {field.name}")))
         else:
             value = F.lit(None).cast(field.dataType)
         typed.append(value.alias(field.name))
         if field.name in REQUIRED_COLUMNS[name]:
             problems.append(F.when(value.isNull(), F.lit(f"missing {field.name}")))
     reason = F.coalesce(*problems) if problems else F.lit(None).cast("string")
-    return raw.select(*typed, reason.alias("_reason"), F.to_json(F.struct(*raw.columns)).alias("_raw"))
+    return raw.select(*typed, reason.alias("_reason"), F.when(reason.isNotNull(), F.to_json(F.struct(*raw.columns))).alias("_raw"))
 
 
 def load_marketplace_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -55,8 +58,8 @@ def load_marketplace_tables(spark: SparkSession, source: str, target: str | None
     target = (target or job_dir(spark, "typed_tables", source)).rstrip("/")
     summaries = []
     for name in TABLE_NAMES:
-        # Both outputs come from one read of the raw table.
-        checked = validate(_raw(spark, source, name), name).persist(StorageLevel.MEMORY_AND_DISK)
+        raw = _raw(spark, source, name)
+        checked = validate(raw, name)
         columns = [f.name for f in StructType.fromDDL(TABLE_SCHEMAS[name]).fields]
         checked.where(F.col("_reason").isNull()).select(*columns).write.mode("overwrite").parquet(
             f"{target}/tables/{name}"
@@ -64,7 +67,6 @@ def load_marketplace_tables(spark: SparkSession, source: str, target: str | None
         checked.where(F.col("_reason").isNotNull()).select(
             F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.col("_raw").alias("row")
         ).write.mode("overwrite").parquet(f"{target}/quarantine/{name}")
-        checked.unpersist()
         written = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{target}/tables/{name}")
         quarantined = spark.read.parquet(f"{target}/quarantine/{name}")
         flags = written.select(F.lit(1).alias("w"), F.lit(0).alias("q")).unionByName(
@@ -77,7 +79,7 @@ def load_marketplace_tables(spark: SparkSession, source: str, target: str | None
             )
             .select(
                 F.lit(name).alias("table_name"),
-                (F.col("rows_written") + F.col("rows_quarantined")).alias("rows_read"),
+                F.lit(raw.count()).cast("long").alias("rows_read"),
                 "rows_written",
                 "rows_quarantined",
             )

@@ -17,8 +17,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.plans import customers as _customers
-from agora.plans import reports as _reports
 from agora.plans.reports import REPORTING_VIEWS, monthly_performance
 from agora.sources.loading import load_marketplace_tables, typed_tables_location
 from agora.sources.storage import job_dir
@@ -116,33 +114,3 @@ def upsert_monthly_performance(spark: SparkSession, source: str, target_table: s
     # Overwrite in place: the table keeps its location and definition.
     merged.select(*stored.columns).write.insertInto(target_table, overwrite=True)
     return spark.table(target_table)
-
-
-# Reference SQL of each reporting view, by view name.
-_VIEW_SQL = {
-    "vw_customer_revenue_ranked": _customers.CUSTOMER_REVENUE_LORENZ_SQL,
-    "vw_monthly_performance": _reports.MONTHLY_PERFORMANCE_SQL,
-    "vw_category_performance": _reports.CATEGORY_PERFORMANCE_SQL,
-    "vw_state_performance": _reports.STATE_PERFORMANCE_SQL,
-    "vw_seller_rankings": _reports.SELLER_RANKINGS_SQL,
-    "vw_customer_segments": _reports.CUSTOMER_SEGMENTS_SQL,
-    "vw_product_performance": _reports.PRODUCT_PERFORMANCE_SQL,
-    "vw_category_full_performance": _reports.CATEGORY_INVESTMENT_SQL,
-    "vw_state_monthly_trends": _reports.STATE_MONTHLY_TRENDS_SQL,
-    "vw_monthly_performance_clean": _reports.NEW_VS_REPEAT_MONTHLY_SQL,
-    "dim_date": _reports.DIM_DATE_SQL,
-    "dim_state": _reports.DIM_STATE_SQL,
-}
-
-
-def _view_counts_sql(column: str) -> str:
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS view_name, (SELECT COUNT(*) FROM ({sql}) v) AS {column}" for name, sql in _VIEW_SQL.items()
-    )
-
-
-PUBLISH_REPORTING_VIEWS_SQL = _view_counts_sql("row_count")
-EXPORT_BI_REPORTS_SQL = _view_counts_sql("rows_written")
-# With every required column present, all rows are valid and the refresh
-# exports the same views.
-REFRESH_BI_DATASET_SQL = EXPORT_BI_REPORTS_SQL

@@ -92,3 +92,13 @@ def test_counts_match_reference_sql(spark, odd, scratch_dir):
 
     assert_matches_sql(loading.load_marketplace_tables(spark, odd, f"{scratch_dir}/t"), odd, loading.LOAD_MARKETPLACE_TABLES_SQL)
     assert_matches_sql(publishing.publish_reporting_views(spark, odd), odd, publishing.PUBLISH_REPORTING_VIEWS_SQL)
+
+
+def test_load_sets_aside_values_that_the_declared_type_would_change(spark, odd, scratch_dir):
+    # Made-up values for the test: a fraction in a whole-number column, a third decimal place in a price.
+    def fraction(df):
+        return df.withColumn("order_item_id", F.col("order_item_id") + F.lit(0.7)).withColumn("price", F.lit(1.5))
+
+    _copy(spark, odd, f"{scratch_dir}/raw", {"order_items": fraction})
+    summary = {r[0]: r for r in loading.load_marketplace_tables(spark, f"{scratch_dir}/raw", f"{scratch_dir}/typed").collect()}
+    assert summary["order_items"][1] == summary["order_items"][3] > 0 == summary["order_items"][2]

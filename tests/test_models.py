@@ -10,6 +10,8 @@ def test_review_model_beats_mean_on_held_out_orders(spark, sf001):
     pred = fulfilment.review_score_prediction(spark, sf001).toPandas()
     train = pred[pred.split == "train"]
     test = pred[pred.split == "test"]
+    unscored = pred[pred.split == "unscored"]
+    assert len(unscored) > 0 and unscored.review_score.isna().all() and pred.predicted_score.notna().all()
     assert len(test) > 100
     baseline = np.sqrt(((test.review_score - train.review_score.mean()) ** 2).mean())
     model = np.sqrt(((test.review_score - test.predicted_score) ** 2).mean())
