@@ -92,8 +92,8 @@ def cleaned(text: Column) -> Column:
     return F.array_join(F.filter(lines_of(text), good_line), "\n")
 
 
-def measured(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """Adds one struct column ``quality``: the counts, ``base_failed``, ``cleaned`` (text) and ``kept``."""
+def quality_of(text_column: str) -> Column:
+    """A struct of the counts, ``base_failed``, ``cleaned`` (text) and ``kept``."""
     text = tables.text_or_empty(text_column)
     with_word = F.filter(lines_of(text), lambda line: stripped(line) != "")
     counts = F.struct(
@@ -113,14 +113,21 @@ def measured(documents: DataFrame, text_column: str = "text") -> DataFrame:
             (~failed & (100 * F.length(c["cleaned"]) >= MIN_KEPT_PERCENT * c["size"])).alias("kept"),
         )
 
-    return documents.withColumn("quality", bound(counts, judged))
+    return bound(counts, judged)
+
+
+def measured(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """Adds the struct of ``quality_of`` as column ``quality``."""
+    return documents.withColumn("quality", quality_of(text_column))
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The accepted documents with their bad lines removed; ``n_chars`` follows the text."""
-    judged = measured(documents.withColumnRenamed("quality", "__quality")).where("quality.kept")
+    # Exploding the accepted verdict computes it once; a filter would compute it again.
+    kept = F.explode(F.filter(F.array(quality_of("text")), lambda q: q["kept"])).alias("quality")
+    judged = documents.select(F.struct("*").alias("row"), kept)
     changed = {"text": F.col("quality.cleaned"), "n_chars": F.length("quality.cleaned").cast(documents.schema["n_chars"].dataType)}
-    return judged.select(*(changed.get(c, F.col("__quality" if c == "quality" else c)).alias(c) for c in documents.columns))
+    return judged.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in documents.columns))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
