@@ -50,6 +50,8 @@ PIECE = 1 << 20
 #: Encoded words that a Python worker remembers.
 REMEMBERED = 600_000
 NEVER = np.iinfo(np.int64).max
+#: Characters of a lexicon word, at most. Common words are short; longer ones are merged.
+LONGEST = 12
 SECTIONS = ("edges", "targets", "outputs", "final", "word_ids", "word_ends", "merges", "token_bytes", "token_ends")
 
 
@@ -278,11 +280,11 @@ def vocabulary(name: str, special: tuple[tuple[str, int], ...]) -> Vocabulary:
 
 
 def frequent_words(documents: DataFrame, column: str, share: float) -> list[str]:
-    """Words that make up at least ``share`` of the whole corpus, commonest first. There
+    """Short words that make up at least ``share`` of the whole corpus, commonest first. There
     are at most 1 / share of them, however large the corpus, and only they reach the driver."""
     text = tables.text_or_empty(column)
     total = documents.agg(F.coalesce(F.sum(F.length(text).cast("long") + 1), F.lit(0))).first()[0]
-    counted = documents.select(F.explode(F.split(text, " ")).alias("piece")).where(F.length("piece").between(1, 40)).groupBy("piece").count()
+    counted = documents.select(F.explode(F.split(text, " ")).alias("piece")).where(F.length("piece").between(1, LONGEST)).groupBy("piece").count()
     words: Counter[str] = Counter()
     for row in counted.where((F.length("piece") + 1) * F.col("count") >= share * total).toLocalIterator():
         for word in split_words(" " + row["piece"]):
