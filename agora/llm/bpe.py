@@ -26,7 +26,8 @@ import unicodedata
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,8 @@ class Merger:
         keys = merges[:, 0].astype(np.int64) * self.size + merges[:, 1]
         self.order = np.argsort(keys)
         self.keys, self.to = keys[self.order], merges[:, 2]
+        single_ids = np.array(self.single, np.int32)
+        self.byte_ranks = self.rank(single_ids[:, None], single_ids) if len(keys) else None  # where every word starts
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of ids, NEVER for pairs that do not merge."""
@@ -123,10 +126,11 @@ class Merger:
         together: every round joins each word's leftmost pair of lowest rank."""
         out = [np.array(self.long([self.single[b] for b in w]), np.int32).tobytes() if len(w) > 64 or not len(self.keys) else b"" for w in words]
         short = [i for i, (w, ids) in enumerate(zip(words, out)) if w and not ids]
-        ids = np.array(self.single, np.int32)[np.frombuffer(b"".join(words[i] for i in short), np.uint8)]
+        raw = np.frombuffer(b"".join(words[i] for i in short), np.uint8)
+        ids = np.array(self.single, np.int32)[raw]
         word = np.repeat(np.arange(len(short)), [len(words[i]) for i in short])
         last = np.append(word[1:] != word[:-1], True)[: len(word)]  # of its word
-        ranks = np.where(last, NEVER, self.rank(ids, np.roll(ids, -1)))
+        ranks = np.where(last, NEVER, self.byte_ranks[raw, np.roll(raw, -1)]) if len(raw) else raw
         while len(word):
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             sizes = np.diff(np.append(starts, len(word)))
@@ -256,21 +260,25 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text; what is new in any of them is looked up together."""
-        parts = []  # of all texts in turn: which text, and its words or a special token's packed id
-        for i, text in enumerate(texts):
+        out: list[list[bytes]] = [[] for _ in texts]
+        new = []  # words not met before, and where their ids belong
+        for ids, text in zip(out, texts):
             for part in self.between.split(text) if self.between else [text]:
                 if part in self.special:
-                    parts.append((i, np.int32(self.special[part]).tobytes()))
+                    ids.append(np.int32(self.special[part]).tobytes())
                 elif part:
-                    parts += [(i, split_words(piece)) for piece in pieces(part)]
-        used = set().union(*(words for _, words in parts if isinstance(words, list)))
-        if len(self.seen) + len(used) > REMEMBERED:
-            self.seen.clear()
-        if new := used.difference(self.seen):
-            self.learn([*new])
-        out: list[list[bytes]] = [[] for _ in texts]
-        for i, words in parts:
-            out[i].append(b"".join(map(self.seen.__getitem__, words)) if isinstance(words, list) else words)
+                    for piece in pieces(part):
+                        words = split_words(piece)
+                        found = [*map(self.seen.get, words)]
+                        new += [(ids, at, word) for at, word in compress(enumerate(words, len(ids)), map(not_, found))]
+                        ids += found
+        if new:
+            words = {word for _, _, word in new}
+            if len(self.seen) + len(words) > REMEMBERED:
+                self.seen.clear()
+            self.learn([*words])
+            for ids, at, word in new:
+                ids[at] = self.seen[word]
         return [b"".join(x) for x in out]
 
 
