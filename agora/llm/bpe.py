@@ -282,8 +282,9 @@ class Vocabulary:
         return [b"".join(x) for x in out]
 
 
-@functools.cache
+@functools.lru_cache(maxsize=1)
 def vocabulary(name: str, special: tuple[tuple[str, int], ...]) -> Vocabulary:
+    """The latest one only: workers outlive their queries, and each vocabulary remembers many words."""
     return Vocabulary(SparkFiles.get(name), dict(special))
 
 
