@@ -80,7 +80,7 @@ def named_literals(text: str) -> list[Finding]:
                 parts += [(term.start() + 1, term.end() - 1)] if term[1] else sources.get(term[2], [])
         else:
             parts = [pair.span(2)]
-        sources[name] = parts = parts[:64]
+        sources[name] = parts = [*dict.fromkeys(parts)]  # a name joined to itself adds nothing
         score = name_score(name)
         if score and score * value_score("".join(text[a:b] for a, b in parts)) >= THRESHOLD:
             found.update((a, b) for a, b in parts if b > a)
