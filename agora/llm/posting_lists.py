@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by cosine over balanced posting lists.
 
 Vectors are dealt to the lists of their nearest centroids. Size-aware clustering
-keeps the lists even, and a vector near a border is written to several lists. A
-query finds its nearest centroids with a small in-memory graph and reads only the
-lists whose distance is close to the nearest one's. Scores of what it reads are exact.
+keeps the lists even, and a vector near a border is written to several lists, found
+with a small in-memory graph. A query ranks all centroids and reads only the lists
+whose distance is close to the nearest one's; the more lists there are, the more it
+reads, as its neighbours are spread over more of them. Scores of what it reads are exact.
 
 The centroids are fitted on a bounded sample; every vector is indexed. Exact copies
 are searched once and listed by id afterwards. Lists are read in blocks of bounded
@@ -17,6 +18,7 @@ id and vector count once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,6 +38,12 @@ BLOCK = 20_000
 ROWS = 512
 
 
+def most_read(lists: int) -> int:
+    """How many lists a query reads at most. The lists that hold a fixed share of the true neighbours
+    of evenly spread vectors grow with this power of all lists."""
+    return max(48, math.ceil(lists**0.7))
+
+
 def unit(x: np.ndarray) -> np.ndarray:
     x = x.astype(np.float64)
     x /= np.abs(x).max(1, keepdims=True)
@@ -115,17 +123,13 @@ class Router:
         return out
 
     def lists_for(self, x: np.ndarray, ratio: float, most: int, need: int) -> list[list[int]]:
-        """The lists that a query reads: those within ``ratio`` of the nearest distance, and more
-        while they hold fewer than ``need`` vectors."""
-        out = []
-        for one, row, far in zip(x, *self.search(x, most)):
-            chosen = row[: max(1, int((far <= ratio * far[0]).sum()))]
-            if self.sizes[chosen].sum() < need:
-                order = np.argsort(-(self.centroids @ one), kind="stable")
-                enough = int(np.searchsorted(self.sizes[order].cumsum(), min(need, self.sizes.sum()))) + 1
-                chosen = np.union1d(chosen, order[:enough])
-            out.append([int(c) for c in chosen])
-        return out
+        """The lists that a query reads: those within ``ratio`` of the nearest distance, ``most`` of them
+        at most, and more while they hold fewer than ``need`` vectors."""
+        away = np.sqrt(np.maximum(2 - 2 * x @ self.centroids.T, 0))
+        near = np.minimum((away <= ratio * away.min(1, keepdims=True)).sum(1), most)
+        order = np.argsort(away, axis=1, kind="stable")
+        enough = (self.sizes[order].cumsum(1) < min(need, self.sizes.sum())).sum(1) + 1
+        return [row[:n].tolist() for row, n in zip(order, np.maximum(near, enough))]
 
 
 def in_rows(of, vectors: pa.Array) -> pa.Array:
@@ -158,7 +162,7 @@ def compare(k: int):
     return best
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, copies_ratio: float = 1.15, read_ratio: float = 1.3, most_copies: int = 6, most_read: int = 48) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, copies_ratio: float = 1.15, read_ratio: float = 1.3, most_copies: int = 6) -> DataFrame:
     """The k nearest other vectors of every query.
 
     ``vectors`` has ``id`` (long, never null) and ``vector`` (array of numbers); ``is_query`` is a condition on them.
@@ -178,7 +182,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, copies_ratio: floa
     written = distinct.withColumn("lists", write("vector")).checkpoint()
     own = dict(written.groupBy(F.col("lists")[0]).count().collect())  # a row for each list
     sized = Router(router.centroids, router.graph, np.array([own.get(i, 0) for i in range(len(router.centroids))]))
-    read = F.arrow_udf(lambda v: in_rows(lambda x: sized.lists_for(x, read_ratio, most_read, k + 1), v), "array<int>")
+    read = F.arrow_udf(lambda v: in_rows(lambda x: sized.lists_for(x, read_ratio, most_read(len(sized.centroids)), k + 1), v), "array<int>")
 
     held = written.select("id", "vector", F.explode("lists").alias("list"))
     asked = written.where("asks").select("id", "vector", F.explode(read("vector")).alias("list"))

@@ -59,3 +59,17 @@ def test_recall_against_a_full_search(spark, sf001):
     want, got = plain(rows), search(spark, rows)
     assert {q: len(v) for q, v in got.items()} == dict.fromkeys(want, 5)
     assert sum(len({i for i, _ in want[q]} & {i for i, _ in got[q]}) for q in want) >= 0.95 * 5 * len(want)
+
+
+def test_recall_holds_with_many_lists():
+    draw = np.random.default_rng(6)
+    x = posting_lists.unit(draw.normal(size=(800_000, 64)))
+    router = posting_lists.Router.fit(x[:: len(x) // posting_lists.SAMPLE], len(x) // posting_lists.LIST_SIZE)
+    router.sizes = np.full(len(router.centroids), posting_lists.LIST_SIZE)
+    asked = draw.choice(len(x), 200, replace=False)
+    likeness = x[asked] @ x.T
+    likeness[np.arange(200), asked] = -2
+    near = np.argpartition(-likeness, 5, axis=1)[:, :5]
+    read = router.lists_for(x[asked], 1.3, posting_lists.most_read(len(router.centroids)), 6)
+    written = router.lists_of(x[near.ravel()], 1.15, 6)
+    assert sum(not set(lists).isdisjoint(read[i // 5]) for i, lists in enumerate(written)) >= 0.95 * 1000
