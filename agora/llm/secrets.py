@@ -16,7 +16,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,8 +37,10 @@ FOUND = "array<struct<kind:string,start:int,end:int,secret:int>>"
 
 NAME = r"[A-Za-z_$][\w$.\-]*+"
 LITERAL = r"\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`"
-#: A name, an assignment sign, and what stands right of it: literals and names joined by +, or a bare value.
-PAIR = re.compile(rf"(?<![\w$.\-])({NAME})[\"'\]]*+[ \t]*+(?::=|=>|[:=](?![=:]))[ \t]*+((?:{LITERAL}|{NAME})(?:[ \t]*+\+[ \t]*+(?:{LITERAL}|{NAME}))*+(?![^\s,;)}}\]])|[^\s,;\"'(){{}}\[\]<>]++)")
+QUOTED = re.compile(LITERAL)
+#: A name, an assignment sign, and what stands right of it: literals and names joined by +, or a bare value,
+#: which ends where a web address has its next parameter.
+PAIR = re.compile(rf"(?<![\w$.\-])({NAME})[\"'\]]*+[ \t]*+(?::=|=>|[:=](?![=:]))[ \t]*+((?:{LITERAL}|{NAME})(?:[ \t]*+\+[ \t]*+(?:{LITERAL}|{NAME}))*+(?![^\s,;)}}\]])|(?:[^\s,;&\"'(){{}}\[\]<>]++|&(?!(?:amp;)?[\w.\-]++=))++)")
 TERM = re.compile(rf"({LITERAL})|({NAME})")
 #: Parts of names and how strongly they tell of a secret value.
 SENSITIVE = {
@@ -88,15 +93,18 @@ def named_literals(text: str) -> list[Finding]:
 
 
 def find(text: str | None) -> list[Finding]:
-    """All findings of a text, by start and kind. Named literals that overlap a known shape are left out."""
+    """All findings of a text, by start and kind. Named literals inside a known shape are left out;
+    a literal that a known shape reads only in part is found whole."""
     text = text or ""
     pairs = ":" in text or "=" in text
     found = [Finding("assign", *m.span(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6] if pairs else []
+    named = {Finding("named", f.secret, m.end() - 1, f.secret) for f in found if (m := QUOTED.match(text, f.secret - 1))}
     found += [Finding("access", *m.span(), m.start()) for m in ACCESS.finditer(text)]
     found += [Finding("hex", *m.span(), m.start()) for m in HEX.finditer(text)]
-    if pairs and (named := named_literals(text)):
+    if pairs and (named := named.union(named_literals(text))):
         known = sorted((f.start, f.end) for f in found)
-        found += [f for f in named if not any(a < f.end and f.start < b for a, b in known)]
+        reach = [*accumulate((b for _, b in known), max)]  # how far the spans up to each one cover
+        found += [f for f in named if not (i := bisect_right(known, f.start, key=itemgetter(0))) or reach[i - 1] < f.end]
     return sorted(found, key=lambda f: (f.start, KINDS.index(f.kind), f.end))
 
 
