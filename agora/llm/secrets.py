@@ -3,7 +3,7 @@
 Three patterns find assignments to password-like words, cloud access ids and
 long hexadecimal strings. Beside them a small lexer reads the assignments in
 source code and configuration (``name = "literal"``, ``"name": "literal"``,
-``NAME=literal``), follows constants through later assignments and joins
+``name: type = "literal"``, ``a = b = "literal"``, ``NAME=literal``), follows constants through later assignments and joins
 (``key = prefix + "..."``), and scores each literal by the names that it reaches
 and by how random it looks. So a secret is found where it is written, even if the
 sensitive name appears elsewhere.
@@ -38,9 +38,18 @@ FOUND = "array<struct<kind:string,start:int,end:int,secret:int>>"
 NAME = r"[A-Za-z_$][\w$.\-]*+"
 LITERAL = r"\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'|`[^`\n]*+`"
 QUOTED = re.compile(LITERAL)
-#: A name, an assignment sign, and what stands right of it: literals and names joined by +, or a bare value,
-#: which ends where a web address has its next parameter.
-PAIR = re.compile(rf"(?<![\w$.\-])({NAME})[\"'\]]*+[ \t]*+(?::=|=>|[:=](?![=:]))[ \t]*+((?:{LITERAL}|{NAME})(?:[ \t]*+\+[ \t]*+(?:{LITERAL}|{NAME}))*+(?![^\s,;)}}\]])|(?:[^\s,;&\"'(){{}}\[\]<>]++|&(?!(?:amp;)?[\w.\-]++=))++)")
+#: A name and its assignment sign. A Go type can stand between them.
+NAMED = re.compile(rf"(?<![\w$.\-])(?!(?:var|let|const)[ \t])({NAME})[\"'\]]*+(?:[ \t]++string(?=[ \t]*+=))?+[ \t]*+(?::=|=>|[:=](?![=:]))[ \t]*+")
+TYPE = r"[&*]*+(?:'\w++[ \t]++)?+(?:mut[ \t]++)?+[A-Za-z_$][\w$.\-]*+(?:::\w++)*+(?:\[(?:[^\]:=\n]*+\])++|<(?:[^>:=\n]*+>)++)?+[?!*]?+"
+#: What can follow the sign before the value: a type, or the next name of a chained assignment, with a sign of its own.
+#: The sign has a space before it or a literal after it, as encoded values can also end in =.
+NEXT = re.compile(rf"({TYPE}(?:[ \t]*+\|[ \t]*+{TYPE})*+)(?:[ \t]++:?=(?![=>~])[ \t]*+(?=\S)|:?=(?=[\"'`]))[ \t]*+")
+#: A label before the name that has the value, as in a log line.
+LABEL = re.compile(rf"{NAME}[\"'\]]*+[ \t]*+:(?=[ \t\"'`])")
+#: What stands right of the sign: literals and names joined by +, or a bare value, which ends where a web address has its next parameter.
+VALUE = re.compile(rf"(?:{LITERAL}|{NAME})(?:[ \t]*+\+[ \t]*+(?:{LITERAL}|{NAME}))*+(?![^\s,;)}}\]])|(?:[^\s,;&\"'(){{}}\[\]<>]++|&(?!(?:amp;)?[\w.\-]++=))++")
+#: Types that are no names of constants.
+TYPES = frozenset(("str", "string", "String", "bytes", "char", "text", "any", "Any", "object"))
 TERM = re.compile(rf"({LITERAL})|({NAME})")
 #: Parts of names and how strongly they tell of a secret value.
 SENSITIVE = {
@@ -76,17 +85,26 @@ def value_score(value: str) -> float:
 def named_literals(text: str) -> list[Finding]:
     """Literals that reach a sensitive name, directly or over other constants."""
     sources: dict[str, list[tuple[int, int]]] = {}  # of each name: where its value's parts are written
-    found = set()
-    for pair in PAIR.finditer(text):
-        name, parts = pair[1], []
-        terms = [*TERM.finditer(text, pair.start(2), pair.end(2))]
-        if terms and terms[0].start() == pair.start(2) and (terms[0][1] or terms[0][2] in sources):
+    found, at = set(), 0
+    while pair := NAMED.search(text, at):
+        names, at, parts = [pair[1]], pair.end(), []
+        while more := NEXT.match(text, at):
+            names += [more[1]] if more[1] not in TYPES else []
+            at = more.end()
+        score = max(map(name_score, names))
+        if LABEL.match(text, at) or not score and NAMED.match(text, at):
+            continue  # the value belongs to a later name
+        if not (value := VALUE.match(text, at)):
+            continue
+        start, at = value.span()
+        terms = [*TERM.finditer(text, start, at)]
+        if terms and terms[0].start() == start and (terms[0][1] or terms[0][2] in sources):
             for term in terms:
                 parts += [(term.start() + 1, term.end() - 1)] if term[1] else sources.get(term[2], [])
         else:
-            parts = [pair.span(2)]
-        sources[name] = parts = [*dict.fromkeys(parts)]  # a name joined to itself adds nothing
-        score = name_score(name)
+            parts = [value.span()]
+        parts = [*dict.fromkeys(parts)]  # a name joined to itself adds nothing
+        sources.update(dict.fromkeys(names, parts))
         if score and score * value_score("".join(text[a:b] for a, b in parts)) >= THRESHOLD:
             found.update((a, b) for a, b in parts if b > a)
     return [Finding("named", a, b, a) for a, b in found]
