@@ -23,11 +23,14 @@ SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: How sentences and quotations end in the scripts we expect.
 ENDINGS = ".!?…。！？؟।:;\"'”’»)]"
-#: Phrases of page furniture, searched in lower-cased lines.
+#: Phrases of page furniture, searched in lower-cased lines where words start.
 BOILERPLATE = (
-    r"all rights reserved|terms (of|and) (use|service|conditions)|privacy policy|cookie (policy|settings)|uses? cookies"
-    r"|enable javascript|lorem ipsum|sign up for our|subscribe to our|click here|back to top|skip to (main )?content"
+    r"(?<![a-z])(?:all rights reserved|terms (of|and) (use|service|conditions)|privacy policy|cookie (policy|settings)|uses? cookies"
+    r"|enable javascript|lorem ipsum|sign up for our|subscribe to our|click here|back to top|skip to (main )?content)"
 )
+#: Longer lines can be prose that mentions such a phrase: they are judged by their sentences.
+LONG_LINE = 300
+SENTENCE_END = r"(?<=[.!?…؟।])\s+|(?<=[。！？])(?!$)"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Share of a document's characters that must survive line cleaning.
@@ -79,11 +82,13 @@ def repeated_words(words: Column, size: int = 3) -> Column:
 
 def good_line(line: Column) -> Column:
     """Whether a line reads as running text. A line without words is good: it costs nothing.
-    Cheap rules come first; page furniture is looked for in short lines only."""
+    Cheap rules come first. A long line is page furniture if over a third of its sentences hold such phrases."""
     unfinished = ~F.right(stripped(line), F.lit(1)).isin(*ENDINGS)
     shouted = (F.upper(line) == line) & (F.lower(line) != line) & line.rlike(r"\S\s+\S+\s+\S")
     symbols = F.regexp_count(line, F.lit(r"[#*$%&|<>•·»]")) * 30 > F.length(line)
-    furniture = (F.length(line) < 300) & F.lower(line).rlike(BOILERPLATE)
+    sentences = F.split(F.rtrim(F.lower(line), F.lit(SPACE)), SENTENCE_END)
+    mostly = bound(sentences, lambda s: 3 * F.size(F.filter(s, lambda x: x.rlike(BOILERPLATE))) > F.size(s))
+    furniture = F.lower(line).rlike(BOILERPLATE) & ((F.length(line) < LONG_LINE) | mostly)
     return (stripped(line) == "") | ~(unfinished | shouted | symbols | furniture)
 
 

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from agora.llm import quality_rules
 
 
@@ -44,6 +46,17 @@ def test_bad_lines_go_and_hollow_documents_are_rejected(spark):
     assert quality_rules.keep_good(df.limit(0)).count() == 0
 
 
+def test_long_notices_go_and_long_prose_stays(spark):
+    # Notices and prose made up for the test.
+    notice = "We use cookies to make this site work and to learn how it is read. Our cookie policy names every one of them. You can refuse them at any time. " * 3
+    legal = "All rights reserved, " + "and no part of this page may be copied or stored in any form without leave, " * 5 + "says the owner."
+    prose = " ".join(f"In year {i} the town had a market, and people came from far to see it." for i in range(9))
+    lines = [notice, legal, prose, prose + " The baker never read a privacy policy. " + prose]
+    assert min(map(len, lines)) > 300
+    df = spark.createDataFrame([("\n".join(lines),)], "text string")
+    assert df.select(quality_rules.cleaned(F.col("text"))).first()[0] == "\n".join(lines[2:])
+
+
 def test_agrees_with_labels_and_stays_in_the_jvm(spark, sf001):
     got = quality_rules.document_quality(spark, sf001)
     plan = got._jdf.queryExecution().executedPlan().toString()
