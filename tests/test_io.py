@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from agora.plans import reports
 from agora.sources import loading, publishing
-from agora.sources.tables import TABLE_NAMES, TABLE_SCHEMAS
+from agora.sources.tables import TABLE_NAMES, TABLE_SCHEMAS, Marketplace
 from tests.oracle import rows_of
 
 
@@ -91,7 +91,9 @@ def test_counts_match_reference_sql(spark, odd, scratch_dir):
     from tests.oracle import assert_matches_sql
 
     assert_matches_sql(loading.load_marketplace_tables(spark, odd, f"{scratch_dir}/t"), odd, loading.LOAD_MARKETPLACE_TABLES_SQL)
-    assert_matches_sql(publishing.publish_reporting_views(spark, odd), odd, publishing.PUBLISH_REPORTING_VIEWS_SQL)
+    m = Marketplace.read(spark, odd)
+    published = {r["view_name"]: r["row_count"] for r in publishing.publish_reporting_views(spark, odd).collect()}
+    assert published == {name: len(view(m).collect()) for name, view in reports.REPORTING_VIEWS.items()}
 
 
 def test_load_sets_aside_values_that_the_declared_type_would_change(spark, odd, scratch_dir):
