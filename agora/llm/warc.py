@@ -7,7 +7,8 @@ form one index in which all captures of a URL stand in order of time.
 
 A payload of at least ``MIN_REVISIT`` bytes is stored once, with the capture of the
 largest id; equal payloads become revisit records that refer to it. Null payloads are
-empty and null URLs have the empty key. Ids must be unique and not null.
+empty and null URLs have the empty key. Ids must be unique; a null id is written as an
+empty one and read back as null. Equal payloads of which no capture has an id are all stored.
 """
 
 from __future__ import annotations
@@ -49,14 +50,14 @@ def records(captures: DataFrame) -> DataFrame:
     # Joined on a hash as well, so that adaptive execution may split the rows of a very common payload.
     spread = F.xxhash64("digest").alias("spread")
     rows = rows.withColumn("spread", spread).join(stored.select("digest", "response", spread), ["spread", "digest"], "left")
-    revisit = F.coalesce(F.col("response") != F.col("id"), F.lit(False))
+    revisit = F.col("response").isNotNull() & ~F.col("response").eqNullSafe(F.col("id"))
     url = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(END))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}"), line("Content-Length", F.col("bytes").cast("string")), F.lit(END))
     head = F.concat(
         F.lit(f"WARC/1.1{END}"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:capture:"), F.col("id").cast("string"), F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit("<urn:capture:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", F.coalesce("captured", F.lit(""))),
         F.coalesce(line("WARC-Target-URI", url), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
@@ -88,7 +89,7 @@ def parse(data: bytes) -> Iterator[dict]:
         digest = head["warc-payload-digest"].removeprefix("sha1:")
         if head["warc-type"] == "response" and hashlib.sha1(memoryview(data)[payload:end]).hexdigest() != digest:
             raise ValueError(f"damaged payload in {head['warc-record-id']}")
-        number = lambda urn: int(urn.rstrip(">").rpartition(":")[2]) if urn else None
+        number = lambda urn: int(digits) if urn and (digits := urn.rstrip(">").rpartition(":")[2]) else None
         yield {
             "offset": at, "length": end - at, "record_type": head["warc-type"], "capture_id": number(head["warc-record-id"]), "url": head.get("warc-target-uri"),
             "captured": head["warc-date"], "payload_digest": digest, "payload_bytes": int(http[b"content-length"]), "refers_to": number(head.get("warc-refers-to")),
@@ -145,8 +146,8 @@ def merge_index(index: DataFrame) -> DataFrame:
         held = [b for b in batches if b.num_rows]
         if held:
             table, runs = pa.Table.from_batches(held), defaultdict(list)
-            for at, (run, *key) in enumerate(zip(*(table[c].to_pylist() for c in ["run", *order]))):
-                runs[run].append((*key, at))
+            for at, (run, *key, number) in enumerate(zip(*(table[c].to_pylist() for c in ["run", *order]))):
+                runs[run].append((*key, number is not None, number or 0, at))  # null ids come first, as in the ranges
             # A run's rows mostly arrive in order; sorting them then takes one look at each.
             yield from table.take([row[-1] for row in merged([sorted(r) for r in runs.values()])]).to_batches(max_chunksize=10_000)
 

@@ -26,6 +26,14 @@ def test_round_trip_and_global_order(spark, scratch_dir):
         assert (r["record_type"], r["refers_to"]) == (("revisit", last[data]) if revisit else ("response", None))
 
 
+def test_captures_without_an_id(spark, scratch_dir):
+    rows = [(None, "a.org", "2024", "x" * 2000, None), (None, "a.org", "2024", "short", None), (7, "a.org", "2024", "x" * 2000, None), (None, "a.org", "2024", "y" * 2000, None), (None, "a.org", "2024", "y" * 2000, None)]
+    warc.write(spark.createDataFrame(rows, SCHEMA).coalesce(1), f"{scratch_dir}/warc")
+    index = warc.merge_index(warc.read_index(spark, f"{scratch_dir}/warc")).collect()
+    assert [r["capture_id"] for r in index] == [None] * 4 + [7]
+    assert sorted((r["payload_bytes"], r["record_type"], r["refers_to"]) for r in index[:4]) == [(5, "response", None), (2000, "response", None), (2000, "response", None), (2000, "revisit", 7)]
+
+
 def test_loser_tree_merges_like_a_sort():
     draw = random.Random(2)
     for size in range(9):
