@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.llm import tables
+from agora.llm.posting_lists import matrix
 from agora.sources.storage import shared_root
 
 #: Steps of the grid per unit.
@@ -45,10 +46,6 @@ def on_grid(vector: Column, scale: float = SCALE) -> Column:
     return F.when((F.size(vector) > 0) & ~bad, whole)
 
 
-def matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
-
-
 def gram(points: DataFrame, rows_of: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
     """The sum over all points of the outer product of ``rows_of(x)`` with itself. Each task sends one matrix of it."""
 
