@@ -73,21 +73,70 @@ def name_score(name: str) -> float:
     return max((score for part, score in SENSITIVE.items() if part in flat), default=0.0)
 
 
-def value_score(value: str) -> float:
-    """0 to 1: long values of many different characters look like secrets, words and placeholders do not."""
-    if len(value) < 6 or " " in value or PLACEHOLDER.match(value):
+def shortened(value: str) -> str:
+    return value if len(value) <= 64 else value[:32] + value[-32:]
+
+
+def value_score(counts: Counter[str], short: str) -> float:
+    """0 to 1, from how often a value holds each character and its beginning and end: long values of many
+    different characters look like secrets, words and placeholders do not."""
+    size = counts.total()
+    if size < 6 or " " in counts or PLACEHOLDER.match(short):
         return 0.0
-    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", r"[^A-Za-z0-9]"))
+    entropy = -sum(n / size * math.log2(n / size) for n in counts.values())
+    kinds = sum(bool(re.search(p, "".join(counts))) for p in ("[a-z]", "[A-Z]", "[0-9]", r"[^A-Za-z0-9]"))
     return min(1.0, entropy / 3) * (1.0 if kinds > 1 else 0.55)
 
 
+class Constants:
+    """What names stand for. Each value is a list of literals, as (start, end), and of earlier values, as their numbers,
+    so constants that build on each other take no more time and room than the text that writes them."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.named: dict[str, int] = {}
+        self.values: list[list[tuple[int, int] | int]] = []
+        self.summaries: dict[int, tuple[Counter[str], str]] = {}
+
+    def add(self, parts: list[tuple[int, int] | int]) -> int:
+        if len(parts) == 1 and isinstance(parts[0], int):
+            return parts[0]
+        self.values.append(parts)
+        if len(parts) > 1:
+            self.summary(len(self.values) - 1)
+        return len(self.values) - 1
+
+    def summary(self, value: int) -> tuple[Counter[str], str]:
+        """What ``value_score`` needs, from the summaries of the parts."""
+        if value not in self.summaries:
+            counts, short = Counter(), ""
+            for part in self.values[value]:
+                literal = self.text[slice(*part)] if isinstance(part, tuple) else None
+                more = self.summary(part) if literal is None else (Counter(literal), shortened(literal))
+                counts.update(more[0])
+                short = shortened(short + more[1])
+            self.summaries[value] = counts, short
+        return self.summaries[value]
+
+    def literals(self, value: int, known: set[int]) -> list[tuple[int, int]]:
+        """The literals of a value but for those of ``known`` values, which it adds to."""
+        found, left = [], [value]
+        while left:
+            if isinstance(part := left.pop(), tuple):
+                found.append(part)
+            elif part not in known:
+                known.add(part)
+                left += self.values[part]
+        return found
+
+
 def named_literals(text: str) -> list[Finding]:
     """Literals that reach a sensitive name, directly or over other constants."""
-    sources: dict[str, list[tuple[int, int]]] = {}  # of each name: where its value's parts are written
-    found, at = set(), 0
+    constants, at = Constants(text), 0
+    found: set[tuple[int, int]] = set()
+    known: set[int] = set()
     while pair := NAMED.search(text, at):
-        names, at, parts = [pair[1]], pair.end(), []
+        names, at = [pair[1]], pair.end()
         while more := NEXT.match(text, at):
             names += [more[1]] if more[1] not in TYPES else []
             at = more.end()
@@ -98,15 +147,14 @@ def named_literals(text: str) -> list[Finding]:
             continue
         start, at = value.span()
         terms = [*TERM.finditer(text, start, at)]
-        if terms and terms[0].start() == start and (terms[0][1] or terms[0][2] in sources):
-            for term in terms:
-                parts += [(term.start() + 1, term.end() - 1)] if term[1] else sources.get(term[2], [])
+        if terms and terms[0].start() == start and (terms[0][1] or terms[0][2] in constants.named):
+            parts = [(t.start() + 1, t.end() - 1) if t[1] else constants.named[t[2]] for t in terms if t[1] or t[2] in constants.named]
         else:
             parts = [value.span()]
-        parts = [*dict.fromkeys(parts)]  # a name joined to itself adds nothing
-        sources.update(dict.fromkeys(names, parts))
-        if score and score * value_score("".join(text[a:b] for a, b in parts)) >= THRESHOLD:
-            found.update((a, b) for a, b in parts if b > a)
+        number = constants.add(parts)
+        constants.named.update(dict.fromkeys(names, number))
+        if score and score * value_score(*constants.summary(number)) >= THRESHOLD:
+            found.update((a, b) for a, b in constants.literals(number, known) if b > a)
     return [Finding("named", a, b, a) for a, b in found]
 
 
