@@ -28,8 +28,6 @@ BOILERPLATE = (
     r"(?<![a-z])(?:all rights reserved|terms (of|and) (use|service|conditions)|privacy policy|cookie (policy|settings)|uses? cookies"
     r"|enable javascript|lorem ipsum|sign up for our|subscribe to our|click here|back to top|skip to (main )?content)"
 )
-#: Longer lines can be prose that mentions such a phrase: they are judged by their sentences.
-LONG_LINE = 300
 SENTENCE_END = r"(?<=[.!?…؟।])\s+|(?<=[。！？])(?!$)"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -82,13 +80,13 @@ def repeated_words(words: Column, size: int = 3) -> Column:
 
 def good_line(line: Column) -> Column:
     """Whether a line reads as running text. A line without words is good: it costs nothing.
-    Cheap rules come first. A long line is page furniture if over a third of its sentences hold such phrases."""
+    Cheap rules come first. A line is page furniture if over a third of its sentences hold such phrases."""
     unfinished = ~F.right(stripped(line), F.lit(1)).isin(*ENDINGS)
     shouted = (F.upper(line) == line) & (F.lower(line) != line) & line.rlike(r"\S\s+\S+\s+\S")
-    symbols = F.regexp_count(line, F.lit(r"[#*$%&|<>•·»]")) * 30 > F.length(line)
+    symbols = F.regexp_count(line, F.lit(r"[#*$%&|<>•·»]")).cast("long") * 30 > F.length(line)
     sentences = F.split(F.rtrim(F.lower(line), F.lit(SPACE)), SENTENCE_END)
     mostly = bound(sentences, lambda s: 3 * F.size(F.filter(s, lambda x: x.rlike(BOILERPLATE))) > F.size(s))
-    furniture = F.lower(line).rlike(BOILERPLATE) & ((F.length(line) < LONG_LINE) | mostly)
+    furniture = F.lower(line).rlike(BOILERPLATE) & mostly
     return (stripped(line) == "") | ~(unfinished | shouted | symbols | furniture)
 
 
@@ -103,7 +101,7 @@ def quality_of(text_column: str) -> Column:
     with_word = F.filter(lines_of(text), lambda line: stripped(line) != "")
     counts = F.struct(
         bound(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), F.length(F.array_join(w, "")).cast("long").alias("chars"), repeated_words(w).alias("repeated"))).alias("words"),
-        F.length(text).alias("size"),
+        F.length(text).cast("long").alias("size"),
         F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         bound(with_word, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"),
         cleaned(text).alias("cleaned"),
@@ -115,7 +113,7 @@ def quality_of(text_column: str) -> Column:
         return F.struct(
             n.alias("n_words"), c["words"]["chars"].alias("word_chars"), c["n_symbols"].alias("n_symbols"), c["n_dup_lines"].alias("n_dup_lines"),
             repeated.alias("n_repeat_words"), failed.alias("base_failed"), c["cleaned"].alias("cleaned"),
-            (~failed & (100 * F.length(c["cleaned"]) >= MIN_KEPT_PERCENT * c["size"])).alias("kept"),
+            (~failed & (100 * F.length(c["cleaned"]).cast("long") >= MIN_KEPT_PERCENT * c["size"])).alias("kept"),
         )
 
     return bound(counts, judged)

@@ -46,15 +46,15 @@ def test_bad_lines_go_and_hollow_documents_are_rejected(spark):
     assert quality_rules.keep_good(df.limit(0)).count() == 0
 
 
-def test_long_notices_go_and_long_prose_stays(spark):
+def test_notices_go_and_prose_stays_whatever_their_length(spark):
     # Notices and prose made up for the test.
     notice = "We use cookies to make this site work and to learn how it is read. Our cookie policy names every one of them. You can refuse them at any time. " * 3
     legal = "All rights reserved, " + "and no part of this page may be copied or stored in any form without leave, " * 5 + "says the owner."
     prose = " ".join(f"In year {i} the town had a market, and people came from far to see it." for i in range(9))
-    lines = [notice, legal, prose, prose + " The baker never read a privacy policy. " + prose]
-    assert min(map(len, lines)) > 300
+    mention = "She read the privacy policy aloud. Nobody listened. It was late. The shop closed."
+    lines = [notice, legal, "All rights reserved.", "Read our cookie policy. Click here.", prose, mention, prose + " The baker never read a privacy policy. " + prose]
     df = spark.createDataFrame([("\n".join(lines),)], "text string")
-    assert df.select(quality_rules.cleaned(F.col("text"))).first()[0] == "\n".join(lines[2:])
+    assert df.select(quality_rules.cleaned(F.col("text"))).first()[0] == "\n".join(lines[4:])
 
 
 def test_agrees_with_labels_and_stays_in_the_jvm(spark, sf001):
@@ -64,3 +64,10 @@ def test_agrees_with_labels_and_stays_in_the_jvm(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     rows = got.join(labels, "doc_id").where("n_words >= 50").select("kept", "quality").collect()
     assert sum(r["kept"] == bool(r["quality"]) for r in rows) > 0.97 * len(rows)
+
+
+def test_a_very_long_text_gets_a_verdict(spark):
+    lines = "".join(f"Line{i} says{i} something{i} new{i}.\n" for i in range(60))
+    long = spark.range(1).select(F.concat(F.lit(lines), F.repeat(F.lit("x"), 25_000_000), F.lit("."), F.lit("\nHome | News")).alias("text"))
+    row = quality_rules.measured(long).select("quality.n_words", "quality.word_chars", "quality.kept").first()
+    assert tuple(row) == (244, 25_000_001 + len(lines.replace(" ", "").replace("\n", "")) + 9, True)
