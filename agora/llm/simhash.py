@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agora.llm import tables
@@ -118,18 +118,29 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     a row without an id has a fingerprint but leads no group unless its group has no id."""
     prints = documents.select(F.col(id_column).alias("doc_id"), fingerprint(text_column, shingle).alias("fingerprint")).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = smallest_reachable(links(distinct, radius))
-    named = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    named = with_root(distinct, radius)
     first = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     # Joined on a second hash as well, so that adaptive execution may split the copies of a very common text.
     named = named.join(first, "root").select("fingerprint", "component_id", F.xxhash64("fingerprint").alias("spread"))
     return prints.withColumn("spread", F.xxhash64("fingerprint")).join(named, ["spread", "fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
+def with_root(distinct: DataFrame, radius: int) -> DataFrame:
+    """Adds ``root``, the smallest fingerprint of its group, to rows of distinct ``fingerprint``."""
+    groups = smallest_reachable(links(distinct, radius)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def keep_one(documents: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays."""
-    found = near_duplicates(documents, shingle=shingle, radius=radius)
-    return documents.join(found.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The documents without near copies: exactly one row of each group stays, the one with the smallest id.
+    Rows without an id count last; rows that repeat an id are told apart by their text."""
+    marked = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("at"))
+    row = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "at").alias("row")
+    prints = marked.select(row, fingerprint("document.text", shingle).alias("fingerprint")).checkpoint()
+    first = with_root(prints.groupBy("fingerprint").agg(F.min("row").alias("row")), radius).groupBy("root").agg(F.min("row").alias("row"))
+    found = marked.join(first.select("row.at"), "at", "left_semi")
+    copy = Window.partitionBy("at", "document.doc_id").orderBy("at")  # whole rows may repeat
+    return found.withColumn("copy", F.row_number().over(copy)).where("copy = 1").select("document.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,14 @@ def test_documents_and_their_groups(spark):
     assert want[7] == 3 and want[2] == 1
     kept = simhash.keep_one(df)
     assert kept.columns == df.columns
-    assert {r["doc_id"] for r in kept.collect()} == set(want.values())
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(want.values()))
+
+
+def test_exactly_one_row_of_each_group_stays(spark):
+    rows = [(1, "a b c d", "x"), (1, "a b c d", "x"), (None, "a b c d", "x"), (2, "quite another text", "x"), (2, "and one more under this id", "x")]
+    rows += [(None, "without any id", "x"), (None, "without any id", "x"), (None, "alone", "y"), (None, None, "z"), (9, "", "z")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string, at string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(str(rows[i]) for i in (0, 3, 4, 5, 7, 9))
 
 
 def test_empty_table(spark):
