@@ -9,20 +9,21 @@
   formula, which ties pull down.  Both parts are exact decimals and only the
   last division is a double.
 * :func:`approx_gini` estimates the sample Gini without ordering the rows:
-  values fall into logarithmic bins with exact counts and sums, pairs in
-  different bins contribute their exact difference through prefix sums over
-  the small bin table, and pairs inside one bin (closer than the bin width)
-  are left out.
+  values fall into bins of about equally many rows, with exact counts and
+  sums.  Pairs in different bins contribute their exact difference through
+  prefix sums over the small bin table; pairs inside one bin are left out.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.operators.ranking import bucketize, splits_from_cuts
+from agora.sources.storage import shared_root
+
 
 def _gini(n: Column, s: Column, t: Column) -> Column:
     num = (s * 2 - (n + 1).cast("decimal(20,0)") * t).cast("double")
@@ -48,33 +49,36 @@ def gini_from_positions(ranked: DataFrame, weight: str, value: str, group: Seque
     )
 
 
-def approx_gini(df: DataFrame, value: str, relative_width: float = 0.001) -> DataFrame:
+def approx_gini(df: DataFrame, value: str, bins: int = 1000) -> DataFrame:
     """Estimated sample Gini of the non-NULL ``value``s: one row, NULL with
-    fewer than two values or a zero total, no row without values.  Bins are
-    ``relative_width`` wide on a logarithmic scale (zero and negative values
-    get bins of their own), so the relative error is of that order."""
-    x = df.where(F.col(value).isNotNull())
-    step = math.log1p(relative_width)
+    fewer than two values or a zero total, no row without values.
+
+    Bins follow the ranks of the values, so the estimate does not depend on how
+    these spread.  Any row outside a bin is at least half as far from two rows
+    in it, on average, as these are from each other.  With a share of at most s
+    of the rows in each bin, the pairs left out are therefore at most about 2 s of
+    the whole.  A value that alone fills a bin has one to itself, without error."""
+    shared_root(df.sparkSession)
+    x = df.where(F.col(value).isNotNull()).select(value).checkpoint()
     v = F.col(value).cast("double")
-    offset = 1_000_000
-    magnitude = F.floor(F.log(F.abs(v)) / F.lit(step)) + F.lit(offset)
-    bin_key = F.when(v > 0, magnitude).when(v < 0, -magnitude).otherwise(F.lit(0)).cast("long")
-    bins = x.groupBy(bin_key.alias("bin")).agg(F.count(F.lit(1)).alias("c"), F.sum(value).alias("s"))
+    cuts = x.agg(F.percentile_approx(v, [i / bins for i in range(bins)], 20 * bins)).first()[0]
+    marked = bucketize(x, v, splits_from_cuts(cuts or [])[0], "bin")
+    sums = marked.groupBy("bin").agg(F.count(F.lit(1)).alias("c"), F.sum(value).alias("s"))
     # One row per occupied bin; the window runs over that bounded table.
     before = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    prefixed = bins.select(
+    prefixed = sums.select(
         "c",
         "s",
         F.coalesce(F.sum("c").over(before), F.lit(0)).alias("c_before"),
         F.coalesce(F.sum("s").over(before), F.lit(0)).alias("s_before"),
     )
+    # Exact until the last division: near-equal values leave a small difference of large numbers.
+    whole = lambda c: F.col(c).cast("decimal(20,0)")
     agg = prefixed.agg(
-        F.sum("c").alias("n"),
-        F.sum("s").alias("t"),
-        F.sum(F.col("s").cast("double") * F.col("c_before") - F.col("c") * F.col("s_before").cast("double")).alias("d"),
+        F.sum("c").alias("n"), F.sum("s").alias("t"), F.sum(F.col("s") * whole("c_before") - F.col("s_before") * whole("c")).alias("d")
     ).where(F.col("n") > 0)
     return agg.select(
-        F.when((F.col("n") > 1) & (F.col("t") != 0), F.col("d") / ((F.col("n") - 1) * F.col("t").cast("double"))).alias(
+        F.when((F.col("n") > 1) & (F.col("t") != 0), F.col("d").cast("double") / ((F.col("n") - 1) * F.col("t").cast("double"))).alias(
             "gini_coefficient"
         )
     )

@@ -47,7 +47,7 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(number_as, F.row_number().over(w).cast("long")).where(F.col(number_as) <= k)
 
 
-def _splits_from_cuts(cuts: list[float]) -> tuple[list[float], set[int]]:
+def splits_from_cuts(cuts: list[float]) -> tuple[list[float], set[int]]:
     """Bucket splits from sorted cut points, and the indexes of buckets that
     hold one hot value only.  A value repeated among the cut points fills at
     least one whole bucket; it becomes the singleton bucket [h, next(h))."""
@@ -66,7 +66,7 @@ def _splits_from_cuts(cuts: list[float]) -> tuple[list[float], set[int]]:
     return splits, singletons
 
 
-def _bucketize(df: DataFrame, source: Column, splits: list[float], out: str) -> DataFrame:
+def bucketize(df: DataFrame, source: Column, splits: list[float], out: str) -> DataFrame:
     if len(splits) <= 2:
         return df.withColumn(out, F.lit(0))
     from pyspark.ml.feature import Bucketizer
@@ -125,7 +125,7 @@ def ordered_positions(
             F.percentile_approx(axis, fractions, max(10_000, 20 * buckets)).alias("cuts")
         ).first()
         cuts = [float(c) for c in (row["cuts"] or [])]
-    splits, singletons = _splits_from_cuts(cuts)
+    splits, singletons = splits_from_cuts(cuts)
     null_bucket = -1 if descending else len(splits) - 1
 
     within_group = Window.partitionBy(*parts).orderBy(ahead, F.col(key).asc_nulls_last())
@@ -142,7 +142,7 @@ def ordered_positions(
         ).select("*", F.rank().over(Window.partitionBy(*parts).orderBy(ahead)).cast("long").alias(rank_as))
         return numbered.select(*parts, key, value, *carry, position_as, rank_as, running_as, count_as, total_as)
 
-    marked = _bucketize(base, F.coalesce(axis, F.lit(0.0)), splits, _P)
+    marked = bucketize(base, F.coalesce(axis, F.lit(0.0)), splits, _P)
     marked = marked.withColumn(_P, F.when(F.col(value).isNull(), F.lit(null_bucket)).otherwise(F.col(_P)))
 
     # Split hot values and a large NULL group by ranges of the key.
@@ -162,7 +162,7 @@ def ordered_positions(
         ).first()
         key_cuts = sorted({float(c) for c in (row["cuts"] or []) if c is not None})
         key_splits = [-math.inf, *key_cuts, math.inf]
-    marked = _bucketize(marked, F.col(key).cast("double"), key_splits, _Q)
+    marked = bucketize(marked, F.col(key).cast("double"), key_splits, _Q)
     marked = marked.withColumn(_Q, F.when(hot_filter, F.col(_Q)).otherwise(F.lit(0)))
 
     # Offsets of every bucket within its group: a table bounded by the bucket count.

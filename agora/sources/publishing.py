@@ -1,13 +1,13 @@
 """Hand the reporting views to a BI tool.
 
 * :func:`publish_reporting_views` registers the twelve views by name in the
-  session catalog (temporary views, recomputed on every read).
+  session catalog (temporary views; rankings are computed when the views are made).
 * :func:`export_bi_reports` writes each view to its own Parquet dataset,
   replacing an earlier dataset of that name whole.
 * :func:`refresh_bi_dataset` is the scheduled end-to-end run: typed load
   with quarantine, views over the written tables, export.
 * :func:`upsert_monthly_performance` brings a stored monthly table up to
-  date by month instead of rebuilding it blindly.
+  date month by month.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from agora.plans.reports import REPORTING_VIEWS, monthly_performance
 from agora.sources.loading import load_marketplace_tables, typed_tables_location
-from agora.sources.storage import job_dir
+from agora.sources.storage import job_dir, shared_root
 from agora.sources.tables import Marketplace
 
 
@@ -92,25 +92,30 @@ def monthly_performance_changes(current: DataFrame, stored: DataFrame) -> DataFr
 
 def upsert_monthly_performance(spark: SparkSession, source: str, target_table: str | None = None) -> DataFrame:
     """Merge :func:`monthly_performance` over ``source`` into the catalog
-    table ``target_table`` by month: changed months are replaced, new months
-    inserted, vanished months deleted.  When nothing changed the table is
-    left untouched, so a second run changes nothing.  Returns the table.
-
-    The table holds one row per month, so the merge result is staged with a
-    reliable checkpoint (lineage cut, no read of the table while it is
-    overwritten) and written in one overwrite."""
+    table ``target_table``, a Parquet table partitioned by month: partitions of
+    changed months are replaced, new months added, vanished months dropped.
+    Files of unchanged months stay as they are, so a second run changes
+    nothing.  Returns the table's rows."""
     target_table = target_table or "agora_monthly_performance"
     current = monthly_performance(spark, source)
     if not spark.catalog.tableExists(target_table):
-        current.write.saveAsTable(target_table)
-        return spark.table(target_table)
-    stored = spark.table(target_table)
-    changes = monthly_performance_changes(current, stored).checkpoint()
-    if changes.isEmpty():
-        return stored
-    changed_months = changes.select(MONTH_KEY)
-    kept = stored.join(changed_months, stored[MONTH_KEY].eqNullSafe(changed_months[MONTH_KEY]), "left_anti")
-    merged = kept.unionByName(changes.where(F.col("action") != "delete").drop("action")).checkpoint()
-    # Overwrite in place: the table keeps its location and definition.
-    merged.select(*stored.columns).write.insertInto(target_table, overwrite=True)
-    return spark.table(target_table)
+        current.write.partitionBy(MONTH_KEY).saveAsTable(target_table)
+    elif MONTH_KEY not in [c.name for c in spark.catalog.listColumns(target_table) if c.isPartition]:
+        raise ValueError(f"{target_table} must be partitioned by {MONTH_KEY}")
+    else:
+        shared_root(spark)
+        changes = monthly_performance_changes(current, spark.table(target_table).select(*current.columns)).checkpoint()
+        _replace_months(spark, target_table, changes)
+    return spark.table(target_table).select(*current.columns)
+
+
+def _replace_months(spark: SparkSession, table: str, changes: DataFrame) -> None:
+    months = changes.select(MONTH_KEY, "action").collect()  # a row for each changed month
+    if any(action != "delete" for _, action in months):
+        location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+        rows = changes.where("action != 'delete'").drop("action").repartition(1)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_KEY).parquet(location)
+    for month, action in months:
+        partition = f"PARTITION ({MONTH_KEY} = {f"DATE'{month}'" if month else 'NULL'})"
+        spark.sql(f"ALTER TABLE {table} {'DROP IF EXISTS' if action == 'delete' else 'ADD IF NOT EXISTS'} {partition}")
+    spark.catalog.refreshTable(table)

@@ -48,6 +48,11 @@ TABLE_SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Lookup tables that come with the marketplace but are not loaded with it.
+LOOKUP_SCHEMAS: dict[str, str] = {
+    "zip_coordinates": "zip_code_prefix STRING, latitude DOUBLE, longitude DOUBLE",
+}
+
 # Columns that must be present for a row to be usable by the analyses.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "customers": ("customer_id", "customer_unique_id", "customer_state"),
@@ -70,7 +75,7 @@ def table_path(location: str, name: str) -> str:
 
 def read_table(spark: SparkSession, location: str, name: str, path: str | None = None) -> DataFrame:
     """Read one table with its declared schema (no inference pass)."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path or table_path(location, name))
+    return spark.read.schema((TABLE_SCHEMAS | LOOKUP_SCHEMAS)[name]).parquet(path or table_path(location, name))
 
 
 @dataclass
@@ -104,7 +109,7 @@ class Marketplace:
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Marketplace":
         """Wrap DataFrames keyed by stored table name (``market_orders=...``)."""
-        unknown = set(frames) - set(TABLE_NAMES)
+        unknown = set(frames) - set(TABLE_NAMES) - set(LOOKUP_SCHEMAS)
         if unknown:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         return cls(spark=spark, _frames=dict(frames))
@@ -144,6 +149,10 @@ class Marketplace:
     def payments(self) -> DataFrame:
         return self.table("order_payments")
 
+    @property
+    def zips(self) -> DataFrame:
+        return self.table("zip_coordinates")
+
 
 def analysis(fn):
     """Let an analysis over a :class:`Marketplace` also be called as

@@ -31,7 +31,11 @@ from agora.sources.storage import job_dir
 from agora.sources.tables import TABLE_SCHEMAS, read_table
 
 
-def table_stream(spark: SparkSession, location: str, name: str, files_per_batch: int = 1) -> DataFrame:
+#: Files that a batch takes at most. A stream that starts late catches up in few large batches.
+FILES_PER_BATCH = 1000
+
+
+def table_stream(spark: SparkSession, location: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the rows of table ``name`` under ``location``: the files of a
     ``<name>.parquet`` folder, or a ``<name>.parquet`` file among others."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -115,23 +119,37 @@ def streaming_review_ingest(spark: SparkSession, location: str, work: str | None
     return spark.read.schema(TABLE_SCHEMAS["order_reviews"]).parquet(sink)
 
 
+def payment_changes(payments: DataFrame) -> DataFrame:
+    """What a stream of payment rows adds to the totals of its types. A payment (``order_id`` and
+    ``payment_sequential``) counts once across the stream, and so does an order within a type."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    amount = F.col("payment_value").cast("decimal(18,2)")
+    new = payments.dropDuplicates(["order_id", "payment_sequential"])
+    orders = payments.dropDuplicates(["payment_type", "order_id"])
+    return new.select("payment_type", one.alias("payments"), zero.alias("orders"), amount.alias("total_value")).unionAll(
+        orders.select("payment_type", zero.alias("payments"), one.alias("orders"), F.lit(0).cast("decimal(18,2)").alias("total_value"))
+    )
+
+
+def summed_by_type(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("payment_type").agg(
+        F.sum("payments").alias("payments"), F.sum("orders").alias("orders"), money(F.sum("total_value")).alias("total_value")
+    )
+
+
 def streaming_payment_type_totals(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
     """Running payment counts, distinct orders and paid amounts per payment
-    type.  Repeats (equal ``order_id`` and ``payment_sequential``) are dropped
-    across the stream; each batch's new payments are stored under their
-    batch number (a re-run batch overwrites only its own part), and the
-    totals are an aggregation over the stored payments."""
+    type.  Each batch adds one row per type to ``<work>/totals``, in a folder of
+    its own that a repeated batch writes again, so the sum of these few rows is
+    right after every batch, and no payment is read twice."""
     work = work or job_dir(spark, "stream_payment_totals", location)
-    store = f"{work}/payments"
-    payments = table_stream(spark, location, "order_payments").dropDuplicates(["order_id", "payment_sequential"])
+    totals = f"{work}/totals"
 
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(store)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        summed_by_type(batch).coalesce(1).write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
 
-    _run(payments.writeStream.outputMode("append").foreachBatch(keep), f"{work}/checkpoint")
-    return payment_type_totals(spark.read.parquet(store))
+    _run(payment_changes(table_stream(spark, location, "order_payments")).writeStream.foreachBatch(add), f"{work}/checkpoint")
+    return summed_by_type(spark.read.parquet(totals))
 
 
 def payment_type_totals(payments: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from decimal import Decimal
 
 import duckdb
 
-from agora.sources.tables import TABLE_NAMES
+from agora.sources.tables import LOOKUP_SCHEMAS, TABLE_NAMES
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *LOOKUP_SCHEMAS):
         path = os.path.join(location, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

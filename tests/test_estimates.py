@@ -1,7 +1,11 @@
 """Estimates must stay within their stated error of the exact figures."""
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from agora.operators.concentration import approx_gini
 from agora.plans import customers, estimates, fulfilment, sales
 
 
@@ -54,6 +58,23 @@ def test_approx_gini_within_two_percent(spark, sf001):
     assert abs(approx - exact) <= 0.02 * abs(exact)
 
 
+@pytest.mark.parametrize("spends", ["near", "outlier", "tail", "hot", "equal", "negative"])
+def test_approx_gini_whatever_the_spread(spark, spends):
+    """Made-up spends in cents, against the sorted formula."""
+    draw, n = np.random.default_rng(1), 20_000
+    cents = {
+        "near": 100_000 + draw.integers(0, 40, n),
+        "outlier": np.append(draw.integers(100_000, 100_050, n - 2), [1, 900_000_000]),
+        "tail": (100 * draw.pareto(0.9, n) + 1).astype(int),
+        "hot": np.where(draw.random(n) < 0.6, 5_000, draw.integers(4_990, 5_010, n)),
+        "equal": np.full(n, 700),
+        "negative": draw.integers(-50, 1_000, n),
+    }[spends]
+    df = spark.createDataFrame(pd.DataFrame({"x": cents})).select((F.col("x") / 100).cast("decimal(18,2)").alias("x"))
+    exact = float((2 * np.arange(1, n + 1) - n - 1) @ np.sort(cents)) / ((n - 1) * float(cents.sum()))
+    assert approx_gini(df, "x").first()[0] == pytest.approx(exact, rel=0.01)
+
+
 def test_tie_safe_gini_brute_force(spark):
     """Pairwise definition on a small made-up population with ties."""
     from decimal import Decimal

@@ -1,10 +1,14 @@
 """Loading, publishing, exporting and merging."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from agora.plans import reports
 from agora.sources import loading, publishing
 from agora.sources.tables import TABLE_NAMES, TABLE_SCHEMAS, Marketplace
+from agora.sources.versions import replace_table
 from tests.oracle import rows_of
 
 
@@ -78,13 +82,42 @@ def test_upsert_merges_by_month(spark, sf001):
         .withColumn("total_orders", F.when(F.col("month") == F.lit(rows[5][0]), F.lit(-1)).otherwise(F.col("total_orders")))
         .unionByName(current.limit(1).withColumn("month", F.lit("1999-01-01").cast("date")))
     )
-    earlier.write.saveAsTable(table)
+    earlier.write.partitionBy("month").saveAsTable(table)
+    files = lambda: {f: os.stat(f.removeprefix("file://")).st_mtime_ns for f in spark.table(table).inputFiles()}
+    before = files()
     merged = publishing.upsert_monthly_performance(spark, sf001, table)
     assert rows_of(merged.collect()) == rows_of(rows)
+    after = files()
+    unchanged = {f for f in before if not any(f"month={m}/" in f for m in (rows[5][0], "1999-01-01"))}
+    assert len(unchanged) == len(before) - 2 and all(after[f] == before[f] for f in unchanged)
     changes = publishing.monthly_performance_changes(current, spark.table(table))
     assert changes.count() == 0
     again = publishing.upsert_monthly_performance(spark, sf001, table)
     assert rows_of(again.collect()) == rows_of(rows)
+    assert files() == after
+
+
+def test_upsert_of_a_month_without_a_date(spark, odd):
+    table = "upsert_odd_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    current = reports.monthly_performance(spark, odd)
+    assert current.where("month IS NULL").count() == 1
+    for earlier in (current.where("month IS NOT NULL"), current.withColumn("total_orders", F.lit(0).cast("long"))):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        earlier.write.partitionBy("month").saveAsTable(table)
+        assert rows_of(publishing.upsert_monthly_performance(spark, odd, table).collect()) == rows_of(current.collect())
+
+
+def test_a_table_is_replaced_only_when_its_new_rows_are_there(spark, scratch_dir):
+    first = replace_table(spark.range(5), "replaced_test", scratch_dir)
+    broken = spark.range(9).select(F.when(F.col("id") > 7, F.raise_error(F.lit("stop half-way"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stop half-way"):
+        replace_table(broken, "replaced_test", scratch_dir)
+    assert spark.table("replaced_test").count() == 5
+    replace_table(spark.range(3), "replaced_test", scratch_dir)
+    assert spark.table("replaced_test").count() == 3 and first.count() == 5  # readers of the earlier rows finish
+    replace_table(spark.range(2).select(F.col("id").cast("string").alias("name")), "replaced_test", scratch_dir)
+    assert spark.table("replaced_test").dtypes == [("name", "string")]
 
 
 def test_counts_match_reference_sql(spark, odd, scratch_dir):

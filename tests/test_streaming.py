@@ -100,6 +100,20 @@ def test_review_ingest_drops_repeats_across_restart(spark, odd, stream_dir):
     assert rows_of(got.collect()) == rows_of(expected.collect())
 
 
+def test_payment_totals_are_right_after_every_batch(spark, odd, stream_dir, monkeypatch):
+    monkeypatch.setattr(jobs.table_stream, "__defaults__", (1,))
+    paths = _split_copy(spark, odd, stream_dir, "order_payments", 4, seed=4)
+    _arrive(paths, f"{stream_dir}/order_payments.parquet")
+    jobs.streaming_payment_type_totals(spark, stream_dir, f"{stream_dir}/w")
+    changes = spark.read.parquet(f"{stream_dir}/w/totals")
+    assert [r[0] for r in changes.select("batch").distinct().orderBy("batch").collect()] == [0, 1, 2, 3]
+    files = sorted(os.listdir(f"{stream_dir}/order_payments.parquet"))
+    for batch in range(4):
+        seen = spark.read.parquet(*(f"{stream_dir}/order_payments.parquet/{f}" for f in files[: batch + 1])).dropDuplicates(["order_id", "payment_sequential"])
+        now = jobs.summed_by_type(changes.where(F.col("batch") <= batch))
+        assert rows_of(now.collect()) == rows_of(jobs.payment_type_totals(seen).collect())
+
+
 def test_payment_totals_stream(spark, odd, stream_dir):
     paths = _split_copy(spark, odd, stream_dir, "order_payments", 3, seed=9)
     _arrive(paths, f"{stream_dir}/order_payments.parquet")
