@@ -128,20 +128,6 @@ def ordered_positions(
     splits, singletons = splits_from_cuts(cuts)
     null_bucket = -1 if descending else len(splits) - 1
 
-    within_group = Window.partitionBy(*parts).orderBy(ahead, F.col(key).asc_nulls_last())
-    if len(splits) <= 2 and n == non_null:
-        # Everything fits one bucket (at most ``rows_per_bucket`` rows per
-        # group): number the rows directly, without offsets to join.
-        whole = Window.partitionBy(*parts)
-        numbered = base.select(
-            "*",
-            F.row_number().over(within_group).cast("long").alias(position_as),
-            F.sum(value).over(within_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(running_as),
-            F.count(F.lit(1)).over(whole).cast("long").alias(count_as),
-            F.sum(value).over(whole).alias(total_as),
-        ).select("*", F.rank().over(Window.partitionBy(*parts).orderBy(ahead)).cast("long").alias(rank_as))
-        return numbered.select(*parts, key, value, *carry, position_as, rank_as, running_as, count_as, total_as)
-
     marked = bucketize(base, F.coalesce(axis, F.lit(0.0)), splits, _P)
     marked = marked.withColumn(_P, F.when(F.col(value).isNull(), F.lit(null_bucket)).otherwise(F.col(_P)))
 
