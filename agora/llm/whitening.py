@@ -18,6 +18,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +108,14 @@ class Whitening:
         return (x - np.array([s / self.n for s in self.sums])) @ self.axes[:, :most] / np.sqrt(self.variances[:most])
 
 
+def deviations(grid: np.ndarray, n: int, sums: list[int]) -> pa.Array:
+    """The sum of (n x - S)^2 over the dimensions of each row, in whole numbers of whatever size they need."""
+    most = n * int(np.abs(grid).max(initial=0)) + max(map(abs, sums))
+    kind = np.int64 if most**2 * len(sums) < 1 << 63 else object
+    far = grid.astype(kind) * n - np.array(sums, kind)
+    return pa.array([Decimal(d) for d in (far * far).sum(1).tolist()], pa.decimal128(38, 0))
+
+
 def whitened(vectors: DataFrame, components: int = 4) -> DataFrame:
     """For each row of ``vectors`` (``id``, ``vector``) and component: ``id``, ``component`` (from 1), ``n`` distinct
     vectors, ``deviation`` (n squared times the squared distance from their mean, exact, ``decimal(38,0)``), ``whitened``,
@@ -127,15 +136,14 @@ def whitened(vectors: DataFrame, components: int = 4) -> DataFrame:
     covariance = gram(points, lambda x: model.project(x, count), count) / n
     error = float(np.abs(covariance - np.eye(count)).max())
 
-    def project(x: pa.Array) -> pa.Array:
-        y = model.project(matrix(x), count)
-        return pa.ListArray.from_arrays(pa.array(np.arange(0, y.size + 1, count), pa.int32()), pa.array(y.ravel()))
+    def place(x: pa.Array) -> pa.Array:
+        grid = matrix(x)
+        y = model.project(grid, count)
+        ends = pa.array(np.arange(0, y.size + 1, count), pa.int32())
+        return pa.StructArray.from_arrays([deviations(grid, n, totals), pa.ListArray.from_arrays(ends, pa.array(y.ravel()))], ["deviation", "whitened"])
 
-    # (n x - S)^2 summed over dimensions, with whole numbers throughout.
-    whole = lambda x: x.cast("decimal(38,0)")
-    parts = F.zip_with("x", F.array(*(F.lit(s).cast("decimal(38,0)") for s in totals)), lambda x, s: (whole(whole(x) * F.lit(n)) - s))
-    deviation = F.aggregate(parts, F.lit(0).cast("decimal(38,0)"), lambda total, d: whole(total + whole(d * d)))
-    found = rows.select("id", deviation.alias("deviation"), F.posexplode(F.arrow_udf(project, "array<double>")("x")).alias("at", "whitened"))
+    placed = rows.select("id", F.arrow_udf(place, "struct<deviation:decimal(38,0),whitened:array<double>>")("x").alias("at"))
+    found = placed.select("id", "at.deviation", F.posexplode("at.whitened").alias("at", "whitened"))
     explained = F.array(*(F.lit(float(v / model.trace)) for v in model.variances[:count]))
     return found.select(
         "id", (F.col("at") + 1).cast("int").alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
