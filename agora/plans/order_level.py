@@ -82,3 +82,46 @@ SELECT order_id, order_status, order_purchase_timestamp, customer_unique_id, cus
        (sign(us)::DECIMAL(38,0) * ((20 * abs(us) + 86400000000) // 172800000000)::DECIMAL(30,0) * 0.1)::DECIMAL(18,1) AS delivery_days
 FROM lasted LEFT JOIN customers USING (customer_id) LEFT JOIN item USING (order_id) LEFT JOIN payment USING (order_id) LEFT JOIN review USING (order_id)
 """
+
+
+@analysis
+def payment_reconciliation(m: Marketplace) -> DataFrame:
+    """Every order whose payments don't match its items, with both amounts and what is wrong, for finance to follow up.
+
+    Due is the price and freight of the items; an item that lacks either adds nothing and is reported.
+    Repeated payment rows count once. Orders that balance to the cent have no row. All orders with
+    items or payments are compared, whatever their status, unknown ones included."""
+    items = m.items.groupBy("order_id").agg(F.sum(gross()).alias("due"), F.count_if(gross().isNull()).alias("incomplete"))
+    # Repeats are removed per payment, so that an order with very many payments stays spread out.
+    payments = m.payments.groupBy("order_id", "payment_sequential").agg(F.max("payment_value").alias("value")).groupBy("order_id").agg(F.sum("value").alias("paid"), F.lit(True).alias("has_payments"))
+    orders = m.orders.select("order_id", "order_status", F.lit(True).alias("known"))
+    amount = lambda c: money(F.coalesce(c, F.lit(0)))
+    compared = items.join(payments, "order_id", "full").join(orders, "order_id", "left").withColumns({"amount_due": amount("due"), "amount_paid": amount("paid")})
+    compared = compared.withColumn("difference", money(F.col("amount_paid") - F.col("amount_due")))
+    finding = (
+        F.when(F.col("known").isNull(), "unknown order")
+        .when(F.col("incomplete").isNull(), "no items")
+        .when(F.col("has_payments").isNull(), "no payments")
+        .when(F.col("incomplete") > 0, "amount missing")
+        .when(F.col("difference") < 0, "underpaid")
+        .when(F.col("difference") > 0, "overpaid")
+    )
+    return compared.select("order_id", "order_status", "amount_due", "amount_paid", "difference", finding.alias("finding")).where("finding IS NOT NULL")
+
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH item AS (
+  SELECT order_id, SUM(price + freight_value) AS due, COUNT(*) - COUNT(price + freight_value) AS incomplete FROM order_items GROUP BY ALL
+), payment AS (
+  SELECT order_id, SUM(value) AS paid, COUNT(*) AS payments
+  FROM (SELECT order_id, payment_sequential, MAX(payment_value) AS value FROM order_payments GROUP BY ALL) GROUP BY ALL
+), compared AS (
+  SELECT order_id, COALESCE(due, 0)::DECIMAL(18,2) AS amount_due, COALESCE(paid, 0)::DECIMAL(18,2) AS amount_paid, incomplete, payments
+  FROM item FULL JOIN payment USING (order_id)
+)
+SELECT c.order_id, order_status, amount_due, amount_paid, (amount_paid - amount_due)::DECIMAL(18,2) AS difference,
+       CASE WHEN o.order_id IS NULL THEN 'unknown order' WHEN incomplete IS NULL THEN 'no items' WHEN payments IS NULL THEN 'no payments'
+            WHEN incomplete > 0 THEN 'amount missing' WHEN amount_paid < amount_due THEN 'underpaid' ELSE 'overpaid' END AS finding
+FROM compared c LEFT JOIN market_orders o USING (order_id)
+WHERE o.order_id IS NULL OR incomplete IS NULL OR payments IS NULL OR incomplete > 0 OR amount_paid <> amount_due
+"""

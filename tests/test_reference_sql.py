@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle import assert_matches_sql
 
-MODULES = ["trends", "sales", "customers", "fulfilment", "reports", "quality", "baskets", "order_level", "places", "comments"]
+MODULES = ["trends", "sales", "customers", "fulfilment", "reports", "quality", "baskets", "order_level", "places", "comments", "cube", "delivery"]
 
 
 def _cases():
