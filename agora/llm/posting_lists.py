@@ -2,9 +2,10 @@
 
 Vectors are dealt to the lists of their nearest centroids. Size-aware clustering
 keeps the lists even, and a vector near a border is written to several lists, found
-with a small in-memory graph. A query ranks all centroids and reads only the lists
+with a small in-memory graph. A query walks the same graph and reads only the lists
 whose distance is close to the nearest one's; the more lists there are, the more it
 reads, as its neighbours are spread over more of them. Scores of what it reads are exact.
+An exact search, which compares every query with every vector in blocks, is an option.
 
 The centroids are fitted on a bounded sample; every vector is indexed. Exact copies
 are searched once and listed by id afterwards. Lists are read in blocks of bounded
@@ -88,13 +89,13 @@ class Router:
         """The ``width`` nearest centroids found for each row, nearest first, and their distances.
         A best-first walk over the graph for all rows at once."""
         n, total, row = len(x), len(self.centroids), np.arange(len(x))[:, None]
-        width = min(width, total)
+        width, stride = min(width, total), max(4, width // 16)
         ids = np.tile(np.linspace(0, total - 1, min(total, max(16, width))).astype(np.int32), (n, 1))
         seen = np.zeros((n, total), bool)
         seen[row, ids] = True
         away, open_ = 2 - 2 * x @ self.centroids[ids[0]].T, np.ones(ids.shape, bool)
         while open_.any():
-            step = np.argsort(np.where(open_, away, np.inf), axis=1)[:, :4]
+            step = np.argsort(np.where(open_, away, np.inf), axis=1)[:, :stride]
             live = np.take_along_axis(open_, step, 1)
             np.put_along_axis(open_, step, False, 1)
             more = np.sort(self.graph[np.take_along_axis(ids, step, 1)].reshape(n, -1), axis=1)
@@ -125,11 +126,14 @@ class Router:
     def lists_for(self, x: np.ndarray, ratio: float, most: int, need: int) -> list[list[int]]:
         """The lists that a query reads: those within ``ratio`` of the nearest distance, ``most`` of them
         at most, and more while they hold fewer than ``need`` vectors."""
-        away = np.sqrt(np.maximum(2 - 2 * x @ self.centroids.T, 0))
-        near = np.minimum((away <= ratio * away.min(1, keepdims=True)).sum(1), most)
-        order = np.argsort(away, axis=1, kind="stable")
-        enough = (self.sizes[order].cumsum(1) < min(need, self.sizes.sum())).sum(1) + 1
-        return [row[:n].tolist() for row, n in zip(order, np.maximum(near, enough))]
+        width, need = most, min(need, self.sizes.sum())
+        ids, away = self.search(x, width)
+        while (self.sizes[ids].sum(1) < need).any():
+            width *= 2
+            ids, away = self.search(x, width)
+        near = np.minimum((away <= ratio * away[:, :1]).sum(1), most)
+        enough = (self.sizes[ids].cumsum(1) < need).sum(1) + 1
+        return [row[:n].tolist() for row, n in zip(ids, np.maximum(near, enough))]
 
 
 def in_rows(of, vectors: pa.Array) -> pa.Array:
@@ -162,11 +166,27 @@ def compare(k: int):
     return best
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, copies_ratio: float = 1.15, read_ratio: float = 1.3, most_copies: int = 6) -> DataFrame:
+def by_lists(distinct: DataFrame, total: int, need: int, copies_ratio: float, read_ratio: float, most_copies: int) -> tuple[DataFrame, DataFrame]:
+    """The vectors and the queries, each with every ``list`` that it is written to or that it reads."""
+    sample = distinct.select("vector").orderBy(F.xxhash64("vector"), "id").limit(SAMPLE).toArrow()
+    router = Router.fit(matrix(sample["vector"]), min(MAX_LISTS, -(-total // LIST_SIZE)))
+    write = F.arrow_udf(lambda v: in_rows(lambda x: router.lists_of(x, copies_ratio, most_copies), v), "array<int>")
+    written = distinct.withColumn("lists", write("vector")).checkpoint()
+    own = dict(written.groupBy(F.col("lists")[0]).count().collect())  # a row for each list
+    sized = Router(router.centroids, router.graph, np.array([own.get(i, 0) for i in range(len(router.centroids))]))
+    read = F.arrow_udf(lambda v: in_rows(lambda x: sized.lists_for(x, read_ratio, most_read(len(sized.centroids)), need), v), "array<int>")
+    held = written.select("id", "vector", F.explode("lists").alias("list"))
+    return held, written.where("asks").select("id", "vector", F.explode(read("vector")).alias("list"))
+
+
+def nearest(
+    vectors: DataFrame, is_query: Column, k: int = 5, copies_ratio: float = 1.15, read_ratio: float = 1.3, most_copies: int = 6, exact: bool = False
+) -> DataFrame:
     """The k nearest other vectors of every query.
 
     ``vectors`` has ``id`` (long, never null) and ``vector`` (array of numbers); ``is_query`` is a condition on them.
-    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``. The ratios trade recall for work.
+    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``. The ratios trade recall for work; ``exact`` misses nothing
+    and compares every query with every vector.
     """
     rows = vectors.select("id", F.col("vector").cast("array<double>"), is_query.alias("asks")).where(usable(F.col("vector"))).distinct()
     length = rows.agg(F.mode(F.size("vector"), True).alias("size"))
@@ -176,16 +196,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, copies_ratio: floa
     total = distinct.count()
     if not total:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = distinct.select("vector").orderBy(F.xxhash64("vector"), "id").limit(SAMPLE).toArrow()
-    router = Router.fit(matrix(sample["vector"]), min(MAX_LISTS, -(-total // LIST_SIZE)))
-    write = F.arrow_udf(lambda v: in_rows(lambda x: router.lists_of(x, copies_ratio, most_copies), v), "array<int>")
-    written = distinct.withColumn("lists", write("vector")).checkpoint()
-    own = dict(written.groupBy(F.col("lists")[0]).count().collect())  # a row for each list
-    sized = Router(router.centroids, router.graph, np.array([own.get(i, 0) for i in range(len(router.centroids))]))
-    read = F.arrow_udf(lambda v: in_rows(lambda x: sized.lists_for(x, read_ratio, most_read(len(sized.centroids)), k + 1), v), "array<int>")
-
-    held = written.select("id", "vector", F.explode("lists").alias("list"))
-    asked = written.where("asks").select("id", "vector", F.explode(read("vector")).alias("list"))
+    if exact:
+        held = distinct.select("id", "vector", F.lit(0).alias("list"))  # one list, cut into blocks like any other
+        asked = distinct.where("asks").select("id", "vector", F.lit(0).alias("list"))
+    else:
+        held, asked = by_lists(distinct, total, k + 1, copies_ratio, read_ratio, most_copies)
     parts = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     blocks = parts(held, "held_parts").join(parts(asked, "asked_parts"), "list")
     part = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")

@@ -19,10 +19,10 @@ def plain(rows, k=5):
     return out
 
 
-def search(spark, rows):
+def search(spark, rows, **how):
     df = spark.createDataFrame([(i, v, "x") for i, v in rows], SCHEMA)
     got = {}
-    for r in posting_lists.nearest(df, F.col("id") % 50 == 0).orderBy("query_id", "rank").collect():
+    for r in posting_lists.nearest(df, F.col("id") % 50 == 0, **how).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
         assert r["rank"] == len(got[r["query_id"]])
     return got
@@ -61,6 +61,13 @@ def test_recall_against_a_full_search(spark, sf001):
     assert sum(len({i for i, _ in want[q]} & {i for i, _ in got[q]}) for q in want) >= 0.95 * 5 * len(want)
 
 
+def test_an_exact_search_misses_nothing(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "BLOCK", 500)
+    draw = np.random.default_rng(5)
+    rows = [(i, draw.normal(size=48).tolist()) for i in range(2000)]
+    agree(search(spark, rows, exact=True), plain(rows))
+
+
 def test_recall_holds_with_many_lists():
     draw = np.random.default_rng(6)
     x = posting_lists.unit(draw.normal(size=(800_000, 64)))
