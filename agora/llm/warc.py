@@ -2,8 +2,8 @@
 
 Each task writes its captures ordered by URL key and time, so every file is a sorted
 run. Reading yields an index row per record. The rows of all runs are dealt to key
-ranges, and each range merges its parts of the runs with a loser tree: together they
-form one index in which all captures of a URL stand in order of time.
+ranges of bounded size, and each range merges its parts of the runs with a loser tree:
+together they form one index in which all captures of a URL stand in order of time.
 
 A payload of at least ``MIN_REVISIT`` bytes is stored once, with the capture of the
 largest id; equal payloads become revisit records that refer to it. Null payloads are
@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-import re
+import io
 import uuid
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +29,14 @@ from agora.llm import tables
 from agora.sources.storage import shared_root
 
 MIN_REVISIT = 1000
-#: Captures in a file, at most; a reading task holds one file.
+#: Captures in a file, at most. A reading task holds one packed file and unpacks it piece by piece.
 FILE_RECORDS = 10_000
+PIECE = 1 << 20
+#: Index rows in a key range, about, and rows that a merge looks at together.
+RANGE_ROWS = 500_000
+ROWS = 1000
 END = "\r\n"
 INDEX = "run string, offset long, length long, record_type string, capture_id long, url string, captured string, payload_digest string, payload_bytes long, refers_to long"
-HEADER = re.compile(rb"([A-Za-z-]+): ?([^\r\n]*)\r\n")
 
 
 def url_key(url: Column) -> Column:
@@ -77,24 +81,41 @@ def write(captures: DataFrame, folder: str) -> None:
     ordered.select("value").write.options(lineSep=END * 2, compression="gzip", maxRecordsPerFile=FILE_RECORDS).text(folder)
 
 
-def parse(data: bytes) -> Iterator[dict]:
-    """The records of one archive. Lengths come from the headers, so payloads may hold anything."""
+def header(file: BinaryIO) -> tuple[dict[str, str], int]:
+    """The named fields up to the next empty line, and the length of it all."""
+    fields, size = {}, 0
+    while line := file.readline():
+        size += len(line)
+        if line == b"\r\n":
+            break
+        name, colon, value = line.decode().partition(":")
+        if colon:
+            fields[name.lower()] = value.strip()
+    return fields, size
+
+
+def parse(file: BinaryIO) -> Iterator[dict]:
+    """The records of one unpacked archive. Lengths come from the headers, so payloads may hold anything."""
+    number = lambda urn: int(digits) if urn and (digits := urn.rstrip(">").rpartition(":")[2]) else None
     at = 0
-    while at < len(data):
-        body = data.index(b"\r\n\r\n", at) + 4
-        head = {k.decode().lower(): v.decode() for k, v in HEADER.findall(data, at, body)}
-        end = body + int(head["content-length"])
-        payload = data.index(b"\r\n\r\n", body) + 4
-        http = {k.lower(): v for k, v in HEADER.findall(data, body, payload)}
+    while True:
+        head, size = header(file)
+        if not size:
+            return
+        http, http_size = header(file)
+        left, found = int(head["content-length"]) - http_size, hashlib.sha1()
+        while left and (piece := file.read(min(left, PIECE))):
+            found.update(piece)
+            left -= len(piece)
         digest = head["warc-payload-digest"].removeprefix("sha1:")
-        if head["warc-type"] == "response" and hashlib.sha1(memoryview(data)[payload:end]).hexdigest() != digest:
+        if left or head["warc-type"] == "response" and found.hexdigest() != digest:
             raise ValueError(f"damaged payload in {head['warc-record-id']}")
-        number = lambda urn: int(digits) if urn and (digits := urn.rstrip(">").rpartition(":")[2]) else None
+        length = size + int(head["content-length"])
         yield {
-            "offset": at, "length": end - at, "record_type": head["warc-type"], "capture_id": number(head["warc-record-id"]), "url": head.get("warc-target-uri"),
-            "captured": head["warc-date"], "payload_digest": digest, "payload_bytes": int(http[b"content-length"]), "refers_to": number(head.get("warc-refers-to")),
+            "offset": at, "length": length, "record_type": head["warc-type"], "capture_id": number(head["warc-record-id"]), "url": head.get("warc-target-uri"),
+            "captured": head["warc-date"], "payload_digest": digest, "payload_bytes": int(http["content-length"]), "refers_to": number(head.get("warc-refers-to")),
         }
-        at = end + 4
+        at += length + len(file.read(4))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,18 +126,20 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 data = content.as_py()
-                rows = [{"run": path.as_py(), **r} for r in parse(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data)]
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                file = io.BytesIO(data)
+                for rows in batched(parse(gzip.open(file) if data[:2] == b"\x1f\x8b" else file), ROWS):
+                    yield pa.RecordBatch.from_pylist([{"run": path.as_py(), **r} for r in rows], schema)
 
     return spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(index, INDEX)
 
 
-def merged(runs: list[list[tuple]]) -> Iterator[tuple]:
+def merged(runs: list[Iterable[tuple]]) -> Iterator[tuple]:
     """Merges sorted runs with a loser tree: each inner node keeps the loser of its match,
     so the next smallest item costs one match per level."""
     size, last = len(runs), (1,)
     rest = [iter(r) for r in runs]
-    heads = [(0, *next(r)) if runs[i] else last for i, r in enumerate(rest)] + [(-1,)]
+    head = lambda run: last if (item := next(run, None)) is None else (0, *item)
+    heads = [*map(head, rest), (-1,)]
     losers = [size] * max(size, 1)
 
     def play(leaf: int) -> None:
@@ -131,27 +154,45 @@ def merged(runs: list[list[tuple]]) -> Iterator[tuple]:
         play(leaf)
     while size and heads[best := losers[0]] != last:
         yield heads[best][1:]
-        item = next(rest[best], None)
-        heads[best] = last if item is None else (0, *item)
+        heads[best] = head(rest[best])
         play(best)
 
 
+ORDER = ["url_key", "captured", "capture_id"]
+
+
+def keys(table: pa.Table, start: int, end: int) -> Iterator[tuple]:
+    """What rows are ordered by, and their numbers, a few rows at a time. Null ids come first, as in the ranges."""
+    for at in range(start, end, ROWS):
+        rows = table.slice(at, min(ROWS, end - at)).select(ORDER)
+        for i, (url, captured, capture) in enumerate(zip(*(c.to_pylist() for c in rows.columns)), at):
+            yield url, captured, capture is not None, capture or 0, i
+
+
+def sorted_runs(table: pa.Table) -> list[Iterator[tuple]]:
+    """The table's stretches of ascending rows. The files are sorted, so these are mostly whole parts of files."""
+    starts, before = [0], None
+    for key in keys(table, 0, len(table)):
+        if before and key < before:
+            starts.append(key[-1])
+        before = key
+    return [keys(table, *ends) for ends in zip(starts, [*starts[1:], len(table)])]
+
+
 def merge_index(index: DataFrame) -> DataFrame:
     """The index in global order of URL key, time and id. Ranges of keys are merged in
     parallel; a URL with very many captures spreads over several ranges."""
     keyed = index.withColumn("url_key", url_key(F.col("url"))).checkpoint()  # dealing out ranges reads it twice
-    order = ["url_key", "captured", "capture_id"]
+    ranges = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-keyed.count() // RANGE_ROWS))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if held:
-            table, runs = pa.Table.from_batches(held), defaultdict(list)
-            for at, (run, *key, number) in enumerate(zip(*(table[c].to_pylist() for c in ["run", *order]))):
-                runs[run].append((*key, number is not None, number or 0, at))  # null ids come first, as in the ranges
-            # A run's rows mostly arrive in order; sorting them then takes one look at each.
-            yield from table.take([row[-1] for row in merged([sorted(r) for r in runs.values()])]).to_batches(max_chunksize=10_000)
+            table = pa.Table.from_batches(held).combine_chunks()
+            for rows in batched(merged(sorted_runs(table)), 10_000):
+                yield from table.take([row[-1] for row in rows]).to_batches()
 
-    return keyed.repartitionByRange(*order).mapInArrow(merge, keyed.schema)
+    return keyed.repartitionByRange(ranges, *ORDER).mapInArrow(merge, keyed.schema)
 
 
 def archive_pages(spark: SparkSession, folder: str, target: str | None = None, captured: str = "2024-01-01T00:00:00Z") -> DataFrame:

@@ -1,6 +1,12 @@
+import gzip
 import hashlib
 import heapq
+import io
 import random
+from pathlib import Path
+
+import pyarrow as pa
+import pytest
 
 from agora.llm import warc
 
@@ -41,6 +47,25 @@ def test_loser_tree_merges_like_a_sort():
         assert [*warc.merged(runs)] == [*heapq.merge(*runs)]
 
 
+def test_any_order_of_arrival_is_merged(spark, monkeypatch):
+    monkeypatch.setattr(warc, "ROWS", 3)
+    draw = random.Random(3)
+    rows = [(draw.choice("abc"), str(draw.randint(1, 3)), draw.choice([None, 1, 2, 3])) for _ in range(50)]
+    table = pa.table(dict(zip(warc.ORDER, zip(*rows))))
+    got = [rows[r[-1]] for r in warc.merged(warc.sorted_runs(table))]
+    assert got == sorted(rows, key=lambda r: (r[0], r[1], r[2] or 0)) and len(warc.sorted_runs(table)) > 1
+
+
+def test_damaged_archives_are_noticed(spark, scratch_dir):
+    warc.write(spark.createDataFrame([(1, "a.org", "2024", "good text", None)], SCHEMA), f"{scratch_dir}/warc")
+    (file,) = Path(f"{scratch_dir}/warc").glob("*.gz")
+    data = gzip.decompress(file.read_bytes())
+    assert [r["payload_bytes"] for r in warc.parse(io.BytesIO(data))] == [9]
+    for damaged in (data.replace(b"good", b"evil"), data[:-8]):
+        with pytest.raises(ValueError):
+            [*warc.parse(io.BytesIO(damaged))]
+
+
 def test_url_keys(spark):
     rows = [("http://WWW.Example.org/A?b", "org,example,www)/A?b"), (None, ")"), ("https://x.org", "org,x)"), ("x.org/a://b", "org,x)/a://b")]
     got = spark.createDataFrame(rows, "url string, want string")
