@@ -25,8 +25,9 @@ BITS = 64
 SEED = 42
 #: Shingles counted at a time, which bounds memory for long texts.
 BLOCK = 1 << 16
-#: Buckets with more distinct fingerprints than this are split further.
-LARGE = 20_000
+#: Buckets with more distinct fingerprints than this are split further, and those of masks
+#: that leave at most so many bits open cannot be larger.
+LARGE, OPEN_BITS = 20_000, 14
 
 
 def fingerprint_of(text: str | None, shingle: int) -> int:
@@ -92,17 +93,23 @@ def forest(fingerprints: np.ndarray, radius: int) -> list[tuple[int, int]]:
 def links(fingerprints: DataFrame, radius: int = 3, large: int = LARGE) -> DataFrame:
     """Enough pairs (a, b) of the distinct longs in column ``fingerprint`` to connect all within ``radius`` bits."""
     masks = covering_masks(radius)
-    finer = [[signed(m) for m in finer_masks(mask, radius)] for mask in masks]
     tables_of = F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(signed(m))) for m in masks))).alias("mask", "key")
-    rows = fingerprints.select("fingerprint", tables_of)
-    shared = rows.groupBy("mask", "key").agg(F.count("*").alias("members")).where("members > 1")
-    rows = rows.join(shared, ["mask", "key"])
-    # A large bucket's members go to buckets that agree on more bits: at most 2^23 distinct fingerprints each.
-    part = F.array(*(F.array(*map(F.lit, m)) for m in finer))[F.col("mask")]
-    split = F.when(F.col("members") > large, F.transform(part, lambda m, i: F.struct(i.alias("part"), F.col("fingerprint").bitwiseAND(m).alias("key"))))
-    whole = F.array(F.struct(F.lit(-1).alias("part"), F.col("key").alias("key")))
-    rows = rows.select("fingerprint", "mask", F.explode(F.coalesce(split, whole)).alias("bucket"))
-    buckets = rows.groupBy("mask", "bucket").agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+    rows, level, small = fingerprints.select("fingerprint", tables_of), 0, None
+    while True:
+        shared = rows.groupBy("mask", "key").agg(F.count("*").alias("members")).where("members > 1").checkpoint()
+        rows = rows.join(shared, ["mask", "key"]).withColumn("level", F.lit(level))
+        last = min(m.bit_count() for m in masks) >= BITS - OPEN_BITS or shared.where(F.col("members") > large).isEmpty()
+        done = rows if last else rows.where(F.col("members") <= large)
+        small = done if small is None else small.unionByName(done)
+        if last:
+            break
+        # A large bucket's members go to buckets that agree on more bits, until none is large.
+        finer = [finer_masks(m, radius) for m in masks]
+        parts = F.posexplode(F.array(*(F.array(*(F.lit(signed(m)) for m in f)) for f in finer))[F.col("mask")]).alias("part", "finer")
+        rows = rows.where(F.col("members") > large).select("fingerprint", "mask", parts)
+        rows = rows.select("fingerprint", (F.col("mask") * (radius + 1) + F.col("part")).alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("key")).checkpoint()
+        masks, level = [m for f in finer for m in f], level + 1
+    buckets = small.groupBy("level", "mask", "key").agg(F.collect_list("fingerprint").alias("members"))
 
     def connect(members: pa.Array) -> pa.Array:
         found = (forest(m.values.to_numpy(zero_copy_only=False), radius) for m in members)
