@@ -44,8 +44,8 @@ def targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs
     full_before = F.coalesce(F.sum("limit").over(filling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     open_weight = F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
     rows = rows.withColumn("level", (F.col("all_size") - full_before) / open_weight)
-    # The first source that its share does not fill sets the level for all after it.
-    level = F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.struct(F.col("limit") / F.col("weight"), F.col("level").alias("level")))).over(everything)["level"]
+    # The first source that its share does not fill sets the level for all after it. Theirs would be lower.
+    level = F.max(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level"))).over(everything)
     share = F.least("limit", F.coalesce(level * F.col("weight"), F.col("limit")))
     return rows.withColumn("target", share).drop("weight", "limit", "all_size", "level")
 

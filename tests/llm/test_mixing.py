@@ -22,7 +22,7 @@ def plain_targets(sizes, weights=(1, 2, 3), most=3):
     return target
 
 
-@pytest.mark.parametrize("sizes", [{"a": 5000, "b": 10, "c": 700, "d": 40, None: 3000}, {"a": 1, "b": 1}, {"a": 0, "b": 9}, {"x": 0}, {"a": 100, "b": 1, "c": 1, "d": 1}])
+@pytest.mark.parametrize("sizes", [{"a": 5000, "b": 10, "c": 700, "d": 40, None: 3000}, {"a": 1, "b": 1}, {"a": 0, "b": 9}, {"x": 0}, {"a": 100, "b": 1, "c": 1, "d": 1}, {"a": 300, "b": 600}])
 def test_targets_and_budgets(spark, sizes):
     rows, i = [], 0
     for source, size in sizes.items():
