@@ -50,9 +50,17 @@ def targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs
     return rows.withColumn("target", share).drop("weight", "limit", "all_size", "level")
 
 
+def sized(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and ``size`` in words. Rows without an id also have ``spread``, a hash of their text,
+    which tells them apart and keeps them from falling into one range."""
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("spread")
+    return documents.select("doc_id", "source", words_in("text").alias("size"), spread)
+
+
 def taken(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 7) -> DataFrame:
-    """Per row of (``doc_id``, ``source``, ``size``): its ``source_size``, ``target`` and ``taken`` words."""
-    rows = documents.select("doc_id", "source", "size", F.xxhash64(F.lit(seed), "doc_id").alias("key")).checkpoint()
+    """Per row as :func:`sized` gives it (``spread`` may be left out): its ``source_size``, ``target`` and ``taken`` words."""
+    spread = (F.col("spread") if "spread" in documents.columns else F.lit(None).cast("long")).alias("spread")
+    rows = documents.select("doc_id", "source", "size", spread).withColumn("key", F.xxhash64(F.lit(seed), "doc_id", "spread")).checkpoint()
     counted = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count("*") / RANGE_ROWS).alias("ranges"))
     plan = targets(counted, weights, max_epochs)
     # Equal steps of the hash's 2^64 values, in their order.
@@ -62,14 +70,14 @@ def taken(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs
     sums = placed.groupBy("source", "part").agg(F.sum("size").alias("words"))
     before = F.coalesce(F.sum("words").over(Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     sums = sums.select(F.col("source").alias("s"), F.col("part").alias("p"), before.alias("earlier"))
-    within = Window.partitionBy("source", "part").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "part").orderBy("key", "doc_id", "spread", "size").rowsBetween(Window.unboundedPreceding, 0)
     summed = placed.withColumn("before", F.sum("size").over(within) - F.col("size"))
     summed = summed.join(sums, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
     budget = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - epochs * F.col("source_size") - F.col("earlier") - F.col("before")
     total = epochs * F.col("size") + F.least(F.greatest(rest, F.lit(0)), F.col("size"))
-    return summed.select("doc_id", "source", "size", "source_size", "target", total.cast("long").alias("taken"))
+    return summed.select("doc_id", "source", "size", "source_size", "target", total.cast("long").alias("taken"), "spread")
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -83,12 +91,13 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs
     """The mix itself: documents repeated as often as they are taken whole, and the first
     words of those taken in part. The columns stay; ``n_chars`` follows the text. Rows
     that repeat an id are taken alike, each as often as the most taken of them."""
-    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "source").alias("at"))
-    sized = documents.select("doc_id", "source", words_in("text").alias("size"))
-    found = taken(sized, weights, max_epochs).where("taken > 0")
-    found = found.groupBy(F.xxhash64("doc_id", "source").alias("at")).agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    rows = documents.select(F.struct("*").alias("row"), spread.alias("spread"))
+    found = taken(sized(documents), weights, max_epochs).where("taken > 0")
+    found = found.groupBy("doc_id", "source", F.col("spread").alias("text_hash")).agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
     copies = F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(F.col("taken") / F.col("size")))).alias("copy")
-    rows = rows.join(found, "at").select("row", "size", "taken", copies)
+    same = [F.col("row.doc_id").eqNullSafe(found["doc_id"]), F.col("row.source").eqNullSafe(found["source"]), F.col("spread").eqNullSafe(F.col("text_hash"))]
+    rows = rows.join(found, same).select("row", "size", "taken", copies)
     left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     rows = rows.withColumn("text", F.when(left < F.col("size"), first_words(F.col("row.text"), left)).otherwise(F.col("row.text")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast(documents.schema["n_chars"].dataType)}
@@ -97,5 +106,4 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of all sources takes of every document."""
-    documents = tables.read(spark, folder, "documents")
-    return taken(documents.select("doc_id", "source", words_in("text").alias("size")))
+    return taken(sized(tables.read(spark, folder, "documents"))).drop("spread")

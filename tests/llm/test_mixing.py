@@ -62,3 +62,15 @@ def test_mix_repeats_and_cuts_texts(spark):
         assert texts[r["doc_id"]].startswith(r["text"]) and r["n_chars"] == len(r["text"])
     assert words == {k: v for k, v in want.items() if v}
     assert mixing.mixed(df.limit(0)).count() == 0
+
+
+def test_rows_without_ids_or_sources_are_mixed_alike(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 10)
+    rows = [(None, " ".join(f"w{i}" for _ in range(1 + i % 5)), None if i % 3 else "a", 0) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    plan = mixing.taken(mixing.sized(df)).collect()
+    assert len({r["spread"] for r in plan}) == len(rows)
+    words = {}
+    for r in mixing.mixed(df).collect():
+        words[r["source"]] = words.get(r["source"], 0) + len(r["text"].split())
+    assert all(abs(words[r["source"]] - r["target"]) <= 0.5 for r in plan)
